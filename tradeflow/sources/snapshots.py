@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version bigint, path string, sequence_mark bigint, written_at timestamp_ntz"
+LOG_SCHEMA = "version bigint, path string, sequence_mark bigint, source_batch bigint, written_at timestamp_ntz"
 
 
 class SnapshotStore:
@@ -34,16 +34,24 @@ class SnapshotStore:
         top = log.agg(F.max("version")).first()[0]
         return int(top or 0)
 
-    def write(self, df: DataFrame, sequence_mark: int | None = None) -> int:
-        """Write ``df`` as the next version and return its number."""
+    def write(self, df: DataFrame, sequence_mark: int | None = None, source_batch: int | None = None) -> int:
+        """Write ``df`` as the next version and return its number.
+
+        ``source_batch`` records which input batch produced the version, so a replayed
+        batch can be recognised (``has_batch``) and skipped.
+        """
         version = self.latest_version() + 1
         path = f"{self.root}/v{version:06d}"
         df.write.mode("errorifexists").parquet(f"{path}/table")
         entry = self.spark.createDataFrame(
-            [(version, path, sequence_mark, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
+            [(version, path, sequence_mark, source_batch, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         return version
 
+    def has_batch(self, source_batch: int) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("source_batch") == source_batch).limit(1).count() > 0
+
     def read(self, version: int | None = None) -> DataFrame:
         version = version or self.latest_version()
         return self.spark.read.parquet(f"{self.root}/v{version:06d}/table")

@@ -20,6 +20,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path in a form the streaming file source accepts.
+
+    The file stream source needs a folder or a glob.  A table may be a single Parquet
+    file, so its path is given as a glob that matches exactly that name (the last letter
+    as a one-character class); new files added to a table folder are then picked up too.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one entity table."""
     return spark.read.parquet(table_path(data_dir, name))
