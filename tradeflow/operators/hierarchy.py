@@ -20,6 +20,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.session import ensure_checkpoint_dir
+
 
 def _jump(state: DataFrame) -> DataFrame:
     """One doubling round over ``node, ptr, dist, ptr_end``."""
@@ -49,6 +51,7 @@ def _start(step: DataFrame, ends: DataFrame) -> DataFrame:
 
 def resolve_chains(edges: DataFrame) -> DataFrame:
     """``node, parent`` -> ``node, root, hops`` (root NULL for walks that end in a cycle)."""
+    ensure_checkpoint_dir(edges.sparkSession)
     nodes = edges.select("node", "parent").dropDuplicates(["node"]).checkpoint(eager=True)
     total = nodes.count()
     rounds = int(math.ceil(math.log2(total + 1))) + 2

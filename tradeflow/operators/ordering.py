@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.session import ensure_checkpoint_dir
+
 _BUCKET = "_range_bucket"
 
 
@@ -23,6 +25,7 @@ def _order_cols(order) -> list[Column]:
 def global_row_number(df: DataFrame, order, name: str = "n", buckets: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N following ``order``, which must be a total order."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_cols(order)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.dates import days_before
 from tradeflow.functions.text import name_key
 from tradeflow.operators.changes import assign_new_keys, delete_rows, insert_rows, merge_upsert, update_rows
-from tradeflow.session import new_output_path
+from tradeflow.session import ensure_checkpoint_dir, new_output_path
 from tradeflow.sources.snapshots import SnapshotStore
 from tradeflow.sources.tables import Tables
 
@@ -97,6 +97,7 @@ def _commit(spark: SparkSession, store: SnapshotStore, new: DataFrame, changes:
 
 def run_insert_batch(spark: SparkSession, customers: DataFrame, batch: DataFrame, output: str) -> DataFrame:
     """Insert ``batch``, write the snapshot with its sequence mark, return the INSERT rows."""
+    ensure_checkpoint_dir(spark)
     store = SnapshotStore(spark, f"{output}/customers")
     new, changes = insert_customer_batch(customers, batch, store.sequence_mark())
     changes = changes.checkpoint(eager=True)
@@ -148,6 +149,7 @@ def run_maintenance(spark: SparkSession, customers: DataFrame, batch: DataFrame,
                     update_name: str, new_website: str, merge_source: DataFrame, merge_website: str,
                     as_of: _dt.date, output: str) -> DataFrame:
     """Insert, delete, update, merge in order; one snapshot per step plus the combined feed."""
+    ensure_checkpoint_dir(spark)
     store = SnapshotStore(spark, f"{output}/customers")
     new, inserted = insert_customer_batch(customers, batch, store.sequence_mark())
     inserted = inserted.checkpoint(eager=True)

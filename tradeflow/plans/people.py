@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from tradeflow.operators.constraints import require_no_violations, violations
 from tradeflow.session import new_output_path
 from tradeflow.sources import bulk
 from tradeflow.sources.tables import Tables
 
-PEOPLE_SCHEMA = StructType.fromDDL(
-    "person_id bigint, full_name string, preferred_name string, logon_name string, is_system_user boolean, "
-    "is_employee boolean, is_salesperson boolean, phone_number string, fax_number string, "
-    "email_address string, total_sale_count int")
+PEOPLE_SCHEMA = StructType([
+    StructField("person_id", LongType()), StructField("full_name", StringType()),
+    StructField("preferred_name", StringType()), StructField("logon_name", StringType()),
+    StructField("is_system_user", BooleanType()), StructField("is_employee", BooleanType()),
+    StructField("is_salesperson", BooleanType()), StructField("phone_number", StringType()),
+    StructField("fax_number", StringType()), StructField("email_address", StringType()),
+    StructField("total_sale_count", IntegerType()),
+])
 PEOPLE_KEY = "person_id"
 PEOPLE_NOT_NULL = ["full_name", "preferred_name", "is_system_user", "is_employee", "is_salesperson"]
 # Column length limits of the keyed people table, in characters.

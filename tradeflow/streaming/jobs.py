@@ -21,14 +21,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
+
+from tradeflow.functions.money import MONEY, RATE
 
 from tradeflow.functions.dates import month_of, year_of
 from tradeflow.functions.money import TOTAL, line_value, money_sum
 from tradeflow.functions.text import name_key
 from tradeflow.operators.changes import assign_new_keys
 from tradeflow.plans.catalog import NAME_KEY, shred_feed
-from tradeflow.session import new_output_path
+from tradeflow.session import ensure_checkpoint_dir, new_output_path
 from tradeflow.sources import catalog_xml
 from tradeflow.sources.snapshots import SnapshotStore
 from tradeflow.sources.tables import stream_path, table_path
@@ -38,16 +41,26 @@ ROCKSDB_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
-INVOICE_LINES_SCHEMA = StructType.fromDDL(
-    "invoice_line_id bigint, invoice_id bigint, stock_item_id bigint, description string, package_type string, "
-    "quantity int, unit_price decimal(18,2), tax_rate decimal(18,3), tax_amount decimal(18,2), "
-    "line_profit decimal(18,2), extended_price decimal(18,2), last_edited_when timestamp_ntz")
-TRANSACTIONS_SCHEMA = StructType.fromDDL(
-    "customer_transaction_id bigint, customer_id bigint, transaction_type string, invoice_id bigint, "
-    "payment_method string, transaction_date date, tax_amount decimal(18,2), transaction_amount decimal(18,2), "
-    "outstanding_balance decimal(18,2), finalization_date date, is_finalized boolean, last_edited_when timestamp_ntz")
-CATALOG_FEED_SCHEMA = StructType.fromDDL(
-    "feed_id bigint, file_name string, received_at timestamp_ntz, body string")
+INVOICE_LINES_SCHEMA = StructType([
+    StructField("invoice_line_id", LongType()), StructField("invoice_id", LongType()),
+    StructField("stock_item_id", LongType()), StructField("description", StringType()),
+    StructField("package_type", StringType()), StructField("quantity", IntegerType()),
+    StructField("unit_price", MONEY), StructField("tax_rate", RATE), StructField("tax_amount", MONEY),
+    StructField("line_profit", MONEY), StructField("extended_price", MONEY),
+    StructField("last_edited_when", TimestampNTZType()),
+])
+TRANSACTIONS_SCHEMA = StructType([
+    StructField("customer_transaction_id", LongType()), StructField("customer_id", LongType()),
+    StructField("transaction_type", StringType()), StructField("invoice_id", LongType()),
+    StructField("payment_method", StringType()), StructField("transaction_date", DateType()),
+    StructField("tax_amount", MONEY), StructField("transaction_amount", MONEY),
+    StructField("outstanding_balance", MONEY), StructField("finalization_date", DateType()),
+    StructField("is_finalized", BooleanType()), StructField("last_edited_when", TimestampNTZType()),
+])
+CATALOG_FEED_SCHEMA = StructType([
+    StructField("feed_id", LongType()), StructField("file_name", StringType()),
+    StructField("received_at", TimestampNTZType()), StructField("body", StringType()),
+])
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -212,6 +225,7 @@ def _apply_feed_batch(store: SnapshotStore, quarantine: str, batch: DataFrame, b
 def stream_catalog_upsert(spark: SparkSession, source: str, stock_items: DataFrame, output: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Apply catalogue documents to stock items as they arrive; returns the merged catalogue."""
+    ensure_checkpoint_dir(spark)
     store = SnapshotStore(spark, f"{output}/stock_items")
     if store.latest_version() == 0:
         start = (stock_items.withColumn(NAME_KEY, name_key("stock_item_name"))
