@@ -33,6 +33,19 @@ def write_bulk(df: DataFrame, path: str) -> None:
     df.write.options(**FORMAT).mode("errorifexists").csv(path)
 
 
+def write_bulk_lines(lines: DataFrame, path: str, column: str = "line") -> None:
+    """Write text lines as they are, in the bulk files' encoding and line ends.
+
+    Used to send rejected lines back to a sender after correction.  The plain text writer
+    only writes UTF-8, so the CSV writer is used with quoting off and a separator that
+    never occurs in a line.
+    """
+    (lines.select(column).write.options(sep="\u0001", quote="\u0000", encoding=FORMAT["encoding"],
+                                        lineSep=FORMAT["lineSep"], header="false",
+                                        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+     .mode("errorifexists").csv(path))
+
+
 def read_bulk(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """``(rows, rejects)`` from bulk files; ``rejects`` holds ``line`` and ``reason``.
 
