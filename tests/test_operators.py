@@ -63,10 +63,9 @@ def _crosstab_inputs(spark):
     return cells, labels
 
 
-@pytest.mark.parametrize("max_labels", [10, 1])
-def test_crosstab_fills_zero_cells_on_both_paths(spark, max_labels):
+def test_crosstab_fills_zero_cells(spark):
     cells, labels = _crosstab_inputs(spark)
-    got = {r["month"]: dict(r["counts"]) for r in count_crosstab(cells, ["month"], labels, max_labels).collect()}
+    got = {r["month"]: dict(r["counts"]) for r in count_crosstab(cells, ["month"], labels).collect()}
     assert got == {"2014-01": {"a.b": 2, "x, y": 1, "idle": 0}, "2014-02": {"a.b": 3, "x, y": 0, "idle": 0}}
 
 

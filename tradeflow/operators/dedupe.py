@@ -18,16 +18,20 @@ def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
 
 
 def distinct_children(lines: DataFrame, parent: str, line_id: str, columns: list[str] | None = None,
-                      parents: DataFrame | None = None) -> DataFrame:
+                      parents: DataFrame | None = None, few_parents: bool = False) -> DataFrame:
     """Child rows once each, clustered by ``parent`` for the per-parent work that follows.
 
-    ``parents``, when given, restricts the children to those parent keys (a semi join on
-    the already clustered rows, so it adds no shuffle of the children).
+    ``parents``, when given, restricts the children to those parent keys.  By default the
+    restriction is a semi join on the already clustered rows (no extra shuffle of the
+    children).  With ``few_parents`` the children are filtered before they are clustered,
+    so a small key set (which adaptive execution broadcasts) keeps the shuffle small.
     """
     if columns is not None:
         wanted = list(dict.fromkeys([parent, line_id, *columns]))
         lines = lines.select(*wanted)
+    if parents is not None and few_parents:
+        lines = lines.join(parents.select(parent), parent, "left_semi")
     clustered = lines.repartition(parent)
-    if parents is not None:
+    if parents is not None and not few_parents:
         clustered = clustered.join(parents.select(parent), parent, "left_semi")
     return clustered.dropDuplicates([parent, line_id])

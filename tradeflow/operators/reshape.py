@@ -1,11 +1,11 @@
 """Cross-tabs and column-to-row reshaping.
 
 A count cross-tab is returned as one row per row key with a ``map<label, count>`` that
-holds every label, 0 where nothing was counted.  When the labels are few enough to plan
-with (``max_labels``) they are fetched once as a sorted list and each row's map is filled
-in a projection; otherwise the zero cells are produced by joins and grouped per row key,
-which is exact for any number of labels.  ``to_wide`` turns the map into one column per
-label for callers that want the classic pivot shape.
+holds every label, 0 where nothing was counted.  The zero cells are generated next to the
+labels (the row keys of a cross-tab are calendar months, a calendar-sized list), joined to
+the counted cells on the full cell key and grouped per row key.  No label list passes
+through the driver and there is no limit on the number of labels.  ``to_wide`` turns the
+map into one column per label for callers that want the classic pivot shape.
 """
 
 from __future__ import annotations
@@ -13,35 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_LABELS = 10000
-
 
 def count_facts(facts: DataFrame, row_keys: list[str], label: str = "label") -> DataFrame:
     """Counted cells ``(row_keys, label, _n)`` from one row per fact."""
     return facts.groupBy(*row_keys, F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def count_crosstab(cells: DataFrame, row_keys: list[str], labels: DataFrame,
-                   max_labels: int = DEFAULT_MAX_LABELS) -> DataFrame:
+def count_crosstab(cells: DataFrame, row_keys: list[str], labels: DataFrame) -> DataFrame:
     """``PIVOT(COUNT(*) FOR label IN (<every label in labels>))`` as a map column ``counts``.
 
     ``cells`` holds the counted cells ``(row_keys, label, _n)`` (see ``count_facts``);
-    ``labels`` holds the label universe in a column called ``label``.
+    ``labels`` holds the label universe in a column called ``label``.  Map entries are
+    sorted by label.
     """
-    label = "label"
     universe = labels.select(F.col("label")).where(F.col("label").isNotNull()).distinct()
-    few = universe.limit(max_labels + 1).count() <= max_labels
-    if few:
-        names = sorted(r["label"] for r in universe.collect())
-        found = cells.groupBy(*row_keys).agg(
-            F.map_from_entries(F.collect_list(F.struct(F.col(label), F.col("_n")))).alias("_found"))
-        keys = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-        filled = F.map_from_arrays(keys, F.transform(keys, lambda k: F.coalesce(F.element_at("_found", k),
-                                                                                 F.lit(0).cast("long"))))
-        return found.select(*row_keys, filled.alias("counts"))
     rows = cells.select(*row_keys).distinct()
-    grid = _grid(rows, universe, row_keys)
-    full = (grid.join(cells, [*row_keys, "label"], "left")
+    full = (_grid(rows, universe, row_keys).join(cells, [*row_keys, "label"], "left")
             .select(*row_keys, "label", F.coalesce("_n", F.lit(0).cast("long")).alias("_n")))
     return full.groupBy(*row_keys).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("label", "_n")))).alias("counts"))

@@ -44,13 +44,20 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
 
 
 def _kept_invoices(t: Tables, after) -> DataFrame:
-    """Invoices dated after ``after`` whose customer exists and that have a line, with totals."""
+    """Invoices dated after ``after`` whose customer exists and that have a line, with totals.
+
+    Lines are clustered on ``invoice_id`` once; the header join, the removal of repeats
+    and the per-invoice sum (grouped with the header's customer and date) all reuse that
+    clustering, so the lines are shuffled a single time.
+    """
     headers = (t.invoices.where(F.col("invoice_date") > as_date(after))
                .select("invoice_id", "customer_id", "invoice_date"))
     customers = t.customers.select("customer_id", "customer_name")
-    totals = invoice_totals(distinct_invoice_lines(t, ["quantity", "unit_price"], invoices=headers))
-    return (headers.join(totals.select("invoice_id", "amount"), "invoice_id")
-            .join(customers, "customer_id"))
+    lines = (t.invoice_lines.select("invoice_id", "invoice_line_id", "quantity", "unit_price")
+             .repartition("invoice_id").join(headers, "invoice_id")
+             .dropDuplicates(["invoice_id", "invoice_line_id"]))
+    totals = lines.groupBy("invoice_id", "customer_id", "invoice_date").agg(money_sum(line_value()).alias("amount"))
+    return totals.join(customers, "customer_id")
 
 
 # --------------------------------------------------------------------------- running totals
@@ -453,7 +460,7 @@ def large_invoice_reconciliation(spark: SparkSession, data_dir: str, threshold:
     picked_orders = (t.sales_orders.where(F.col("picking_completed_when").isNotNull()).select("order_id")
                      .join(large.select("order_id").where(F.col("order_id").isNotNull()), "order_id", "left_semi"))
     picked_lines = distinct_children(t.order_lines, "order_id", "order_line_id", ["picked_quantity", "unit_price"],
-                                     parents=picked_orders)
+                                     parents=picked_orders, few_parents=True)
     picked = picked_lines.groupBy("order_id").agg(
         money_sum(line_value("picked_quantity", "unit_price")).alias("picked_total"))
     people = t.people.select(F.col("person_id").alias("salesperson_person_id"),
@@ -573,30 +580,28 @@ def approx_invoice_total_percentiles(spark: SparkSession, data_dir: str, accurac
 
 # --------------------------------------------------------------------------- cross-tabs
 
-def _monthly_crosstab(invoices: DataFrame, labelled: DataFrame, labels: DataFrame,
-                      max_labels: int) -> DataFrame:
+def _monthly_crosstab(invoices: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
     """Invoice counts per month and label; ``labelled`` maps customer_id -> label."""
     per_customer = (invoices.groupBy(month_start("invoice_date").alias("month_start"), "customer_id")
                     .agg(F.count(F.lit(1)).alias("_n")))
     cells = (per_customer.join(labelled, "customer_id")
              .groupBy("month_start", "label").agg(F.sum("_n").alias("_n")))
-    crosstab = count_crosstab(cells, ["month_start"], labels, max_labels)
+    crosstab = count_crosstab(cells, ["month_start"], labels)
     return crosstab.select("month_start", dotted_date("month_start").alias("invoice_month"), "counts")
 
 
-def purchases_pivot(spark: SparkSession, data_dir: str, customer_ids=(2, 3, 4, 5, 6),
-                    max_labels: int = 10000) -> DataFrame:
+def purchases_pivot(spark: SparkSession, data_dir: str, customer_ids=(2, 3, 4, 5, 6)) -> DataFrame:
     """Monthly invoice counts of chosen customers, keyed by the bracketed part of their name."""
     t = Tables(spark, data_dir)
     chosen = (t.customers.where(F.col("customer_id").isin(list(customer_ids)))
               .select("customer_id", bracket_label("customer_name").alias("label"))
               .where(F.col("label").isNotNull()))
     invoices = t.invoices.where(F.col("customer_id").isin(list(customer_ids)))
-    return _monthly_crosstab(invoices, chosen, chosen, max_labels)
+    return _monthly_crosstab(invoices, chosen, chosen)
 
 
-def purchases_pivot_all(spark: SparkSession, data_dir: str, max_labels: int = 10000) -> DataFrame:
+def purchases_pivot_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly invoice counts for every customer label (name ignoring case and trailing spaces)."""
     t = Tables(spark, data_dir)
     labelled = t.customers.select("customer_id", name_key("customer_name").alias("label"))
-    return _monthly_crosstab(t.invoices, labelled, labelled, max_labels)
+    return _monthly_crosstab(t.invoices, labelled, labelled)
