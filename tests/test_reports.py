@@ -49,9 +49,9 @@ def test_report_matches_sql_on_odd_rows(spark, odd_con, module, name, fn, sql):
 
 
 def test_running_total_window_equals_correlated_form(spark, data_dir):
-    a = sales.invoice_running_total(spark, data_dir)
-    b = sales.running_total_by_correlated_sum(spark, data_dir)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    a = sales.invoice_running_total(spark, data_dir).collect()
+    b = sales.running_total_by_correlated_sum(spark, data_dir).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
 def test_top_order_customer_forms_agree_without_ties(spark, data_dir):
