@@ -183,3 +183,11 @@ def test_window_profile_numbering_is_dense(spark, data_dir):
     assert sorted(r.weight_tile for r in rows)[0] == 1 and max(r.weight_tile for r in rows) == 30
     assert sum(1 for r in rows if r.next_item_id is None) == 1
     assert sum(1 for r in rows if r.name_two_back == "No items") == 2
+
+
+def test_sql_routine_matches_scalar_report(spark, data_dir):
+    orders.register_sql_routines(spark, data_dir)
+    expected = {r.customer_id: r.sale_sum for r in orders.customer_sales_scalar(spark, data_dir).collect()}
+    for cid in [1, 6, 10**9]:
+        got = spark.sql("SELECT customer_sale_sum(CAST(:id AS BIGINT)) AS s", args={"id": cid}).first().s
+        assert got == expected.get(cid)
