@@ -107,25 +107,33 @@ def merge_upsert(table: DataFrame, source: DataFrame, key: str, assignments: dic
     ``assignments`` are expressions over the target's columns (as ``t_<col>``) and the
     source's (as ``s_<col>``).  A NULL source key never matches.  Repeated source keys
     raise before anything is computed.
+
+    The merge is planned as three joins against the source's keys rather than one full
+    outer join: untouched target rows (anti join), matched rows (inner join) and new
+    source rows (anti join against the matched keys).  A small source is broadcast and
+    the target is then never shuffled; a large one falls back to ordinary shuffle joins.
     """
     check_unique_source(source, key)
     src = align(source, table.schema)
-    t = table.select(*[F.col(c).alias(f"t_{c}") for c in table.columns], F.lit(True).alias("_in_t"))
-    s = src.select(*[F.col(c).alias(f"s_{c}") for c in table.columns], F.lit(True).alias("_in_s"))
-    joined = t.join(s, F.col(f"t_{key}") == F.col(f"s_{key}"), "full_outer")
-    in_t, in_s = F.col("_in_t").isNotNull(), F.col("_in_s").isNotNull()
-    kind = F.when(in_t & in_s, "UPDATE").when(in_s, "INSERT").otherwise("KEEP")
-    after_cols = []
-    for c in table.columns:
-        updated = assignments[c].cast(table.schema[c].dataType) if c in assignments else F.col(f"t_{c}")
-        after_cols.append(F.when(kind == "UPDATE", updated).when(kind == "INSERT", F.col(f"s_{c}"))
-                          .otherwise(F.col(f"t_{c}")).alias(c))
-    classified = joined.select(kind.alias("_kind"), *[F.col(f"t_{c}") for c in table.columns], *after_cols)
-    new = classified.select(*table.columns)
-    changed = classified.where(F.col("_kind") != "KEEP")
-    before = F.when(F.col("_kind") == "UPDATE", F.struct(*[F.col(f"t_{c}").alias(c) for c in table.columns]))
-    changes = changed.select(F.col("_kind").alias("action"), F.col(key).alias("key"), before.alias("before"),
-                             F.struct(*[F.col(c) for c in table.columns]).alias("after"))
+    source_keys = src.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
+    untouched = table.join(source_keys, F.col(key) == F.col("_k"), "left_anti")
+    t = table.select(*[F.col(c).alias(f"t_{c}") for c in table.columns])
+    s = src.select(*[F.col(c).alias(f"s_{c}") for c in table.columns])
+    matched = t.join(s, F.col(f"t_{key}") == F.col(f"s_{key}"))
+    updated = matched.select(
+        *[F.col(f"t_{c}") for c in table.columns],
+        *[(assignments[c].cast(table.schema[c].dataType) if c in assignments else F.col(f"t_{c}")).alias(c)
+          for c in table.columns])
+    matched_keys = matched.select(F.col(f"s_{key}").alias("_m"))
+    inserted = src.join(matched_keys, F.col(key) == F.col("_m"), "left_anti")
+    old_row = F.struct(*[F.col(f"t_{c}").alias(c) for c in table.columns])
+    new_row = F.struct(*[F.col(c) for c in table.columns])
+    null_row = _null_row(StructType(table.schema.fields))
+    new = untouched.unionByName(updated.select(*table.columns)).unionByName(inserted)
+    changes = (updated.select(F.lit("UPDATE").alias("action"), F.col(key).alias("key"), old_row.alias("before"),
+                              new_row.alias("after"))
+               .unionByName(inserted.select(F.lit("INSERT").alias("action"), F.col(key).alias("key"),
+                                            null_row.alias("before"), _row(inserted).alias("after"))))
     return new, changes
 
 
