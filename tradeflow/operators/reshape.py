@@ -19,6 +19,18 @@ def count_facts(facts: DataFrame, row_keys: list[str], label: str = "label") ->
     return facts.groupBy(*row_keys, F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def zero_filled_cells(cells: DataFrame, row_keys: list[str], labels: DataFrame) -> DataFrame:
+    """Every (row key, label) cell with its count, 0 where nothing was counted.
+
+    This long form is the scalable shape of a cross-tab: it is partitioned like any other
+    table, while the map form below holds all labels of a row key in one row.
+    """
+    universe = labels.select(F.col("label")).where(F.col("label").isNotNull()).distinct()
+    rows = cells.select(*row_keys).distinct()
+    return (_grid(rows, universe, row_keys).join(cells, [*row_keys, "label"], "left")
+            .select(*row_keys, "label", F.coalesce("_n", F.lit(0).cast("long")).alias("_n")))
+
+
 def count_crosstab(cells: DataFrame, row_keys: list[str], labels: DataFrame) -> DataFrame:
     """``PIVOT(COUNT(*) FOR label IN (<every label in labels>))`` as a map column ``counts``.
 
@@ -26,10 +38,7 @@ def count_crosstab(cells: DataFrame, row_keys: list[str], labels: DataFrame) ->
     ``labels`` holds the label universe in a column called ``label``.  Map entries are
     sorted by label.
     """
-    universe = labels.select(F.col("label")).where(F.col("label").isNotNull()).distinct()
-    rows = cells.select(*row_keys).distinct()
-    full = (_grid(rows, universe, row_keys).join(cells, [*row_keys, "label"], "left")
-            .select(*row_keys, "label", F.coalesce("_n", F.lit(0).cast("long")).alias("_n")))
+    full = zero_filled_cells(cells, row_keys, labels)
     return full.groupBy(*row_keys).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("label", "_n")))).alias("counts"))
 

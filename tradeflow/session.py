@@ -26,6 +26,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Partition sizing for a run over ``input_bytes`` of Parquet input.
+
+    Scans are split into ``partition_bytes`` pieces; shuffles start with enough partitions
+    that each holds about that much and adaptive execution merges the small ones and
+    splits skewed ones.  Streaming state goes to RocksDB so large deduplication state
+    spills to local disk instead of executor memory.
+    """
+    shuffle = max(200, int(input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "tradeflow", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings and the UI off."""
