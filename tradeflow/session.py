@@ -29,12 +29,14 @@ RECOMMENDED_CONF = {
 def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
     """Partition sizing for a run over ``input_bytes`` of Parquet input.
 
-    Scans are split into ``partition_bytes`` pieces; shuffles start with enough partitions
-    that each holds about that much and adaptive execution merges the small ones and
-    splits skewed ones.  Streaming state goes to RocksDB so large deduplication state
-    spills to local disk instead of executor memory.
+    Scans are split into ``partition_bytes`` pieces.  The jobs project and pre-aggregate
+    before they shuffle, so a shuffle carries roughly a quarter of the input; the initial
+    shuffle partition count targets ``partition_bytes`` per partition of that volume and is
+    capped at 32,768 so that map tasks x reduce partitions stays manageable.  Adaptive
+    execution then merges small partitions and splits skewed ones.  Streaming state goes
+    to RocksDB so large deduplication state spills to local disk.
     """
-    shuffle = max(200, int(input_bytes // partition_bytes))
+    shuffle = min(32768, max(200, int(input_bytes // 4 // partition_bytes)))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),
