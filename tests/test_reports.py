@@ -7,7 +7,6 @@ import re
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tradeflow.plans import catalog, customers, orders, people, purchasing, sales

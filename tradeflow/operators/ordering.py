@@ -44,21 +44,6 @@ def global_row_number(df: DataFrame, order, name: str = "n", buckets: int | None
             .drop(_BUCKET, "_offset"))
 
 
-def row_count(df: DataFrame, name: str = "total_count") -> DataFrame:
-    """A one-row DataFrame holding the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def neighbour(numbered: DataFrame, n: str, offset: int, columns: dict[str, str]) -> DataFrame:
-    """Values of the row ``offset`` places later (``lead``) or earlier (negative, ``lag``).
-
-    Returns ``n`` plus the requested columns renamed; join it back on ``n``.
-    """
-    shifted = numbered.select((F.col(n) - F.lit(offset)).alias(n),
-                              *[F.col(src).alias(dst) for src, dst in columns.items()])
-    return shifted
-
-
 def ntile_of(position: Column, total: Column, tiles: int) -> Column:
     """``NTILE(tiles)`` for 1-based ``position`` among ``total`` rows.
 
