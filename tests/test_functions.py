@@ -55,6 +55,7 @@ def test_mean_rounds_half_up(spark):
     assert df2.agg(decimal_mean(F.sum("p"), F.count("p"))).first()[0] == Decimal("0.001250")
 
 
+# Made-up custom-field documents for the test; one is deliberately cut off.
 DOCS = [
     '{"CountryOfManufacture": "China", "Tags": ["Vintage", "Vintage"]}',
     '{"CountryOfManufacture": "USA", "Tags": []}',

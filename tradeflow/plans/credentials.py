@@ -49,11 +49,11 @@ def _settle(length, special) -> tuple[int, bool]:
 
 
 def _write_once(spark: SparkSession, df: DataFrame, job: str, output: str | None) -> DataFrame:
-    path = output or new_output_path(spark, job)
-    make_private_dir(path.rsplit("/", 1)[0])
-    df.write.mode("errorifexists").parquet(path)
-    make_private_dir(path)
-    return spark.read.parquet(path)
+    """Write the passwords into a new owner-only folder and read them back from there."""
+    folder = output or new_output_path(spark, job)
+    make_private_dir(folder)
+    df.write.mode("errorifexists").parquet(f"{folder}/passwords")
+    return spark.read.parquet(f"{folder}/passwords")
 
 
 def provision_passwords(spark: SparkSession, data_dir: str, length: int | None = None,

@@ -229,17 +229,16 @@ def invoice_years(t: Tables) -> list[int]:
     return sorted(r["year"] for r in t.invoices.select(year_of("invoice_date").alias("year")).distinct().collect())
 
 
-def month_spine(spark: SparkSession, years: list[int]) -> DataFrame:
-    """Every (year, month) of the given years."""
-    rows = [(y, m) for y in years for m in range(1, 13)]
-    return spark.createDataFrame(rows, "year int, month int")
+def month_spine(invoices: DataFrame) -> DataFrame:
+    """Every (year, month) of the calendar years holding an invoice, generated in Spark."""
+    years = invoices.select(year_of("invoice_date").alias("year")).distinct()
+    return years.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
 
 
 def months_zero_filled(spark: SparkSession, data_dir: str, threshold: float = 10000) -> DataFrame:
     """Months over ``threshold`` plus a zero row for every month of an invoiced year without sales."""
     t = Tables(spark, data_dir)
-    spine = month_spine(spark, invoice_years(t))
-    filled = (spine.join(F.broadcast(monthly_revenue(t)), ["year", "month"], "left")
+    filled = (month_spine(t.invoices).join(monthly_revenue(t), ["year", "month"], "left")
               .select("year", "month", F.coalesce("revenue", F.lit(0)).cast(TOTAL).alias("revenue")))
     return filled.where((F.col("revenue") > F.lit(threshold)) | (F.col("revenue") == 0))
 

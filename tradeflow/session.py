@@ -100,7 +100,11 @@ def local_dir(path: str) -> str:
 
 
 def make_private_dir(path: str) -> None:
-    """Create a folder readable only by its owner when it is on the local file system."""
+    """Create a new folder readable only by its owner when it is on the local file system.
+
+    The folder must not exist yet, so an existing folder's permissions are never changed.
+    On shared storage access is governed by the store's own permissions.
+    """
     if is_local_path(path):
-        os.makedirs(local_dir(path), mode=0o700, exist_ok=True)
+        os.makedirs(local_dir(path), mode=0o700, exist_ok=False)
         os.chmod(local_dir(path), 0o700)
