@@ -162,3 +162,30 @@ def test_password_batches(spark, data_dir, tmp_path):
     assert {r.password for r in empty.collect()} == {""}
     with pytest.raises(ValueError):
         credentials.provision_password_batches(spark, data_dir, 201, None, 1, output=str(tmp_path / "e"))
+
+
+def test_xml_upsert_matches_brute_force(spark, data_dir, tmp_path):
+    feed = read_table(spark, data_dir, "catalog_feed")
+    items, _ = catalog.shred_feed(feed)
+    latest = {}
+    for r in items.where(F.col("valid")).collect():
+        key = r.stock_item_name.rstrip(" ").lower()
+        order = (r.received_at, r.feed_id, r.item_position)
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, tuple(r[c] for c in catalog_xml.FED_COLUMNS))
+    stock = {r.stock_item_name.rstrip(" ").lower(): r for r in read_table(spark, data_dir, "stock_items").collect()}
+    top = max(r.stock_item_id for r in stock.values())
+    merged = {r.name_key: r for r in catalog.xml_catalog_upsert(spark, data_dir, str(tmp_path / "u")).collect()}
+    assert set(merged) == set(stock) | set(latest)
+    for key, row in merged.items():
+        fields = tuple(row[c] for c in catalog_xml.FED_COLUMNS)
+        if key in latest:
+            assert fields == latest[key][1]
+        else:
+            assert fields == tuple(stock[key][c] for c in catalog_xml.FED_COLUMNS)
+        if key in stock:
+            assert (row.stock_item_id, row.stock_item_name) == (stock[key].stock_item_id, stock[key].stock_item_name)
+        else:
+            assert row.stock_item_id > top
+    new_ids = [r.stock_item_id for k, r in merged.items() if k not in stock]
+    assert len(set(new_ids)) == len(new_ids)

@@ -162,7 +162,7 @@ PLAN_CHECKED = [sales.invoice_running_total, sales.slow_items_zero_filled, sales
                 orders.top_order_customer_by_max, sales.city_packers_list]
 
 
-@pytest.mark.parametrize("fn", PLAN_CHECKED, ids=lambda f: f.__name__)
+@pytest.mark.parametrize("fn", PLAN_CHECKED + [fn for _, _, fn, _ in REPORTS], ids=lambda f: f.__name__)
 def test_plans_have_no_cartesian_products(spark, data_dir, fn):
     plan = _plan(fn(spark, data_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
