@@ -54,7 +54,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    settings = {**RECOMMENDED_CONF, **(extra or {})}
+    if "spark.checkpoint.dir" in settings and "spark.sql.warehouse.dir" not in settings:
+        # Keep the SQL catalog's folder next to the run's other scratch output.
+        settings["spark.sql.warehouse.dir"] = settings["spark.checkpoint.dir"].rstrip("/") + "/warehouse"
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
