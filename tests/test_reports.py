@@ -190,3 +190,7 @@ def test_sql_routine_matches_scalar_report(spark, data_dir):
     for cid in [1, 6, 10**9]:
         got = spark.sql("SELECT customer_sale_sum(CAST(:id AS BIGINT)) AS s", args={"id": cid}).first().s
         assert got == expected.get(cid)
+    spark.read.parquet(f"{data_dir}/customers.parquet").createOrReplaceTempView("routine_customers")
+    rows = spark.sql("SELECT t.* FROM routine_customers c, LATERAL customer_sales_rows(c.customer_id) t").collect()
+    table = {r.customer_id: r.sum_total for r in orders.customer_sales_table(spark, data_dir).collect()}
+    assert {r.customer_id: r.sum_total for r in rows} == table

@@ -168,7 +168,7 @@ def customer_order_totals(t: Tables, orders: DataFrame | None = None) -> DataFra
     headers = t.sales_orders.select("order_id", "customer_id")
     if orders is not None:
         headers = orders.select("order_id", "customer_id")
-    per_order = order_values(t, headers)
+    per_order = order_values(t, headers if orders is not None else None)
     return (per_order.join(headers, "order_id").groupBy("customer_id")
             .agg(money_sum("order_value").alias("sale_sum"))
             .join(t.customers.select("customer_id"), "customer_id", "left_semi"))
@@ -222,11 +222,19 @@ GROUP BY o.customer_id
 
 
 def register_sql_routines(spark: SparkSession, data_dir: str) -> None:
-    """Expose the per-customer total as SQL: a view plus a temporary SQL scalar function.
-
-    ``customer_sale_sum(id)`` looks the id up in the ``customer_sale_totals`` view, so SQL
-    callers get the same value as ``customer_sales_scalar``.
+    """Expose the per-customer totals to SQL callers.
+
+    Registers the ``customer_sale_totals`` view and two temporary SQL functions over it:
+    ``customer_sale_sum(id)``, a scalar (NULL without order lines), and
+    ``customer_sales_rows(id)``, a table function with no row without order lines, meant
+    to be applied laterally to every customer:
+    ``SELECT t.* FROM customers c, LATERAL customer_sales_rows(c.customer_id) t``.
+    Catalyst inlines both into joins against the view.
     """
     customer_order_totals(Tables(spark, data_dir)).createOrReplaceTempView("customer_sale_totals")
     spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION customer_sale_sum(id BIGINT) RETURNS DECIMAL(18,2)
                  RETURN (SELECT CAST(sale_sum AS DECIMAL(18,2)) FROM customer_sale_totals WHERE customer_id = id)""")
+    spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION customer_sales_rows(id BIGINT)
+                 RETURNS TABLE (customer_id BIGINT, sum_total DECIMAL(38,2))
+                 RETURN SELECT customer_id, CAST(sale_sum AS DECIMAL(38,2)) FROM customer_sale_totals
+                        WHERE customer_id = id""")
