@@ -110,3 +110,30 @@ def test_customers_without_orders(spark, tmp_path):
     assert scalar == {7: M("10.00"), 8: None, 9: None}
     table = {r.customer_id: r.sum_total for r in orders.customer_sales_table(spark, root).collect()}
     assert table == {7: M("10.00"), 9: None}
+
+
+def test_hot_copies_and_hot_invoice(spark, tmp_path):
+    import contextlib
+    import io
+
+    copies = [(1, 1, 5, 1, M(10))] * 3000
+    big = [(100 + i, 2, 6, 1, M(1)) for i in range(2000)]
+    root = _tables(
+        spark, str(tmp_path),
+        invoices=([(1, 7, None, 2, 3, D(2016, 1, 10)), (2, 7, None, 2, 3, D(2016, 1, 11))], INVOICES),
+        invoice_lines=(copies + big, LINES),
+        customers=([(7, "Hot")], CUSTOMERS))
+    df = sales.invoice_running_total(spark, root)
+    rows = {r.invoice_id: (r.amount, r.running_total) for r in df.collect()}
+    assert rows == {1: (M("10.00"), M("2010.00")), 2: (M("2000.00"), M("2010.00"))}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    lines = out.getvalue().splitlines()
+    below = {}
+    for i, line in enumerate(lines[:-1]):
+        if "Exchange hashpartitioning(invoice_id" in line:
+            below.setdefault("invoice_line_id" in line, []).append(lines[i + 1])
+    # Copies are dropped before the shuffle on (invoice, line); sums are partial before the shuffle on invoice.
+    assert below[True] and all("partial_first" in child for child in below[True])
+    assert any("partial_sum" in child for child in below[False])

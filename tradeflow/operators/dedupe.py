@@ -1,9 +1,11 @@
 """Removing exact repeats.
 
-Line tables may carry exact copies of a row (same line id).  Copies always share their
-parent key, so the lines are hash-partitioned on the parent key once and deduplicated
-there; the aggregates per parent that follow reuse that partitioning instead of
-shuffling again.
+Line tables may carry exact copies of a row (same line id).  Copies are removed with a
+two-phase aggregate keyed by (parent, line id): each input partition first drops its own
+copies, so even a group of copies holding a large share of all rows reaches the shuffle
+as one row per partition, and the shuffle spreads the lines of one parent over many tasks.
+Sums per parent that follow are again two-phase (partial sums before their shuffle), so
+a parent with a huge number of lines is no hot spot either.
 """
 
 from __future__ import annotations
@@ -19,19 +21,18 @@ def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
 
 def distinct_children(lines: DataFrame, parent: str, line_id: str, columns: list[str] | None = None,
                       parents: DataFrame | None = None, few_parents: bool = False) -> DataFrame:
-    """Child rows once each, clustered by ``parent`` for the per-parent work that follows.
+    """Child rows once each, optionally only those of ``parents``.
 
-    ``parents``, when given, restricts the children to those parent keys.  By default the
-    restriction is a semi join on the already clustered rows (no extra shuffle of the
-    children).  With ``few_parents`` the children are filtered before they are clustered,
-    so a small key set (which adaptive execution broadcasts) keeps the shuffle small.
+    With ``few_parents`` the children are filtered by a semi join before deduplication,
+    so a small key set (which adaptive execution broadcasts) also shrinks the shuffle;
+    otherwise the restriction is applied to the deduplicated rows.
     """
     if columns is not None:
         wanted = list(dict.fromkeys([parent, line_id, *columns]))
         lines = lines.select(*wanted)
     if parents is not None and few_parents:
         lines = lines.join(parents.select(parent), parent, "left_semi")
-    clustered = lines.repartition(parent)
+    once = lines.dropDuplicates([parent, line_id])
     if parents is not None and not few_parents:
-        clustered = clustered.join(parents.select(parent), parent, "left_semi")
-    return clustered.dropDuplicates([parent, line_id])
+        once = once.join(parents.select(parent), parent, "left_semi")
+    return once

@@ -1,7 +1,8 @@
 """Sales-order reports and the parameterised order-value routines.
 
-Order values are summed per order over distinct order lines (clustered on ``order_id``)
-and only then joined to order headers and customers.  Top-k reports use
+Order values are summed per order over distinct order lines (both steps two-phase, so
+neither a group of copies nor a huge order is a hot spot) and only then joined to order
+headers and customers.  Top-k reports use
 ``orderBy(...).limit(k)``, which Spark plans as a per-partition top-k followed by a merge
 (no full sort); paging adds an offset to the same plan.
 """
@@ -18,13 +19,14 @@ from tradeflow.operators.dedupe import distinct_children
 from tradeflow.sources.tables import Tables
 
 
-def distinct_order_lines(t: Tables, columns, orders: DataFrame | None = None) -> DataFrame:
-    return distinct_children(t.order_lines, "order_id", "order_line_id", list(columns), parents=orders)
+def distinct_order_lines(t: Tables, columns, orders: DataFrame | None = None, few: bool = False) -> DataFrame:
+    return distinct_children(t.order_lines, "order_id", "order_line_id", list(columns), parents=orders,
+                             few_parents=few)
 
 
-def order_values(t: Tables, orders: DataFrame | None = None) -> DataFrame:
+def order_values(t: Tables, orders: DataFrame | None = None, few: bool = False) -> DataFrame:
     """Per order with lines: ``order_value`` (NULL when every price is NULL) and line count."""
-    lines = distinct_order_lines(t, ["quantity", "unit_price"], orders)
+    lines = distinct_order_lines(t, ["quantity", "unit_price"], orders, few)
     return lines.groupBy("order_id").agg(money_sum(line_value()).alias("order_value"),
                                          F.count(F.lit(1)).alias("line_count"))
 
@@ -164,11 +166,15 @@ FROM j WHERE order_value = (SELECT MAX(order_value) FROM j)
 
 
 def customer_order_totals(t: Tables, orders: DataFrame | None = None) -> DataFrame:
-    """Per customer present in customers with an order line: ``sale_sum`` over distinct lines."""
+    """Per customer present in customers with an order line: ``sale_sum`` over distinct lines.
+
+    ``orders`` restricts the work to some orders (one customer's, for the procedure); their
+    lines are then filtered before deduplication.
+    """
     headers = t.sales_orders.select("order_id", "customer_id")
     if orders is not None:
         headers = orders.select("order_id", "customer_id")
-    per_order = order_values(t, headers if orders is not None else None)
+    per_order = order_values(t, headers if orders is not None else None, few=orders is not None)
     return (per_order.join(headers, "order_id").groupBy("customer_id")
             .agg(money_sum("order_value").alias("sale_sum"))
             .join(t.customers.select("customer_id"), "customer_id", "left_semi"))

@@ -1,9 +1,9 @@
 """Invoice analytics: running totals, monthly rollups, slow and popular items, rankings.
 
 Every report reads ``invoices`` and ``invoice_lines`` (plus dimensions where named).  Lines
-carry exact repeats, so they are deduplicated once, clustered on ``invoice_id``; money
-is summed per invoice before any join (an invoice row is far narrower than its lines), and
-only then joined to invoice headers and dimensions.  Calendar tables (months, years) are
+carry exact repeats, so they are deduplicated first (two-phase, keyed by invoice and line);
+money is summed per invoice before any join (an invoice row is far narrower than its
+lines), and only then joined to invoice headers and dimensions.  Calendar tables (months, years) are
 bounded by the calendar, not by the data, and are the only relations broadcast without a
 size check.
 
@@ -30,7 +30,7 @@ LINE_COLUMNS = ["stock_item_id", "quantity", "unit_price"]
 
 
 def distinct_invoice_lines(t: Tables, columns=LINE_COLUMNS, invoices: DataFrame | None = None) -> DataFrame:
-    """Invoice lines once each, clustered by invoice, optionally only of ``invoices``."""
+    """Invoice lines once each, optionally only those of ``invoices``."""
     return distinct_children(t.invoice_lines, "invoice_id", "invoice_line_id", list(columns), parents=invoices)
 
 
@@ -46,18 +46,15 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
 def _kept_invoices(t: Tables, after) -> DataFrame:
     """Invoices dated after ``after`` whose customer exists and that have a line, with totals.
 
-    Lines are clustered on ``invoice_id`` once; the header join, the removal of repeats
-    and the per-invoice sum (grouped with the header's customer and date) all reuse that
-    clustering, so the lines are shuffled a single time.
+    Lines are deduplicated and summed per invoice (both two-phase), and only the
+    invoice-level totals are joined to the dated headers and the customers.
     """
     headers = (t.invoices.where(F.col("invoice_date") > as_date(after))
                .select("invoice_id", "customer_id", "invoice_date"))
     customers = t.customers.select("customer_id", "customer_name")
-    lines = (t.invoice_lines.select("invoice_id", "invoice_line_id", "quantity", "unit_price")
-             .repartition("invoice_id").join(headers, "invoice_id")
-             .dropDuplicates(["invoice_id", "invoice_line_id"]))
-    totals = lines.groupBy("invoice_id", "customer_id", "invoice_date").agg(money_sum(line_value()).alias("amount"))
-    return totals.join(customers, "customer_id")
+    totals = invoice_totals(distinct_invoice_lines(t, ["quantity", "unit_price"]))
+    return (totals.select("invoice_id", "amount").join(headers, "invoice_id")
+            .join(customers, "customer_id"))
 
 
 # --------------------------------------------------------------------------- running totals
