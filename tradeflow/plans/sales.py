@@ -256,15 +256,20 @@ WHERE COALESCE(r.revenue, 0) > 10000 OR COALESCE(r.revenue, 0) = 0
 # --------------------------------------------------------------------------- items by month
 
 def _item_month_cells(t: Tables) -> DataFrame:
-    """Per (year, month, stock item): units, revenue and first sale date of distinct lines."""
-    lines = distinct_invoice_lines(t)
+    """Per (year, month, stock item): units, revenue and first sale date of distinct lines.
+
+    Lines are first summed per (invoice, item) with a partial step, so the join to the
+    invoice headers sees at most one row per item of an invoice.
+    """
+    per_invoice_item = distinct_invoice_lines(t).groupBy("invoice_id", "stock_item_id").agg(
+        F.sum("quantity").alias("_quantity"), money_sum(line_value()).alias("_revenue"))
     headers = t.invoices.select("invoice_id", "invoice_date")
-    return (lines.join(headers, "invoice_id")
+    return (per_invoice_item.join(headers, "invoice_id")
             .groupBy(year_of("invoice_date").alias("year"), month_of("invoice_date").alias("month"),
                      "stock_item_id")
             .agg(F.min("invoice_date").alias("first_sale_date"),
-                 F.sum("quantity").cast("bigint").alias("quantity"),
-                 money_sum(line_value()).alias("revenue")))
+                 F.sum("_quantity").cast("bigint").alias("quantity"),
+                 money_sum("_revenue").alias("revenue")))
 
 
 def slow_items_by_month(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
@@ -330,9 +335,10 @@ def popular_items_by_month(spark: SparkSession, data_dir: str, year: int = 2016,
     headers = (t.invoices.where((F.col("invoice_date") >= as_date(f"{year}-01-01"))
                                 & (F.col("invoice_date") <= as_date(f"{year}-12-31")))
                .select("invoice_id", month_of("invoice_date").alias("month")))
-    lines = distinct_invoice_lines(t, ["stock_item_id"], invoices=headers)
-    counts = (lines.join(headers, "invoice_id").groupBy("month", "stock_item_id")
-              .agg(F.count(F.lit(1)).alias("line_count")))
+    per_invoice_item = (distinct_invoice_lines(t, ["stock_item_id"]).groupBy("invoice_id", "stock_item_id")
+                        .agg(F.count(F.lit(1)).alias("_lines")))
+    counts = (per_invoice_item.join(headers, "invoice_id").groupBy("month", "stock_item_id")
+              .agg(F.sum("_lines").alias("line_count")))
     rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("line_count"), "stock_item_id"))
     ranked = counts.withColumn("item_rank", rank.cast("int")).where(F.col("item_rank") <= top)
     names = t.stock_items.select("stock_item_id", "stock_item_name")
@@ -353,22 +359,35 @@ FROM r JOIN stock_items s ON s.stock_item_id = r.stock_item_id WHERE r.item_rank
 
 # --------------------------------------------------------------------------- per-customer rankings
 
-def _customer_lines(t: Tables) -> DataFrame:
-    lines = distinct_invoice_lines(t, ["invoice_line_id", "stock_item_id", "unit_price"])
-    headers = t.invoices.select("invoice_id", "customer_id", "invoice_date")
-    return lines.join(headers, "invoice_id")
+def _top_per_invoice(lines: DataFrame, order, top: int, ranking=F.row_number) -> DataFrame:
+    """The ``top`` lines of each invoice by ``order``.
+
+    A customer's top lines are always among the top lines of the invoices holding them,
+    so this cut is exact for the per-customer ranking that follows, and the join to the
+    invoice headers then sees at most ``top`` rows per invoice.
+    """
+    w = Window.partitionBy("invoice_id").orderBy(*order)
+    return lines.withColumn("_r", ranking().over(w)).where(F.col("_r") <= top).drop("_r")
+
+
+def _with_customer(t: Tables, lines: DataFrame) -> DataFrame:
+    return lines.join(t.invoices.select("invoice_id", "customer_id", "invoice_date"), "invoice_id")
 
 
 def customer_top_lines(spark: SparkSession, data_dir: str, top: int = 2) -> DataFrame:
     """Each customer's ``top`` dearest invoice lines (nulls last, then line id).
 
-    The ranking is a per-customer window followed by a rank filter, which Spark plans as
-    a partial group limit before the shuffle: a customer with a large share of the
-    invoices ships at most ``top`` rows per input partition.
+    Lines are cut to the top of each invoice first; the per-customer ranking is a window
+    followed by a rank filter, which Spark plans as a partial group limit before the
+    shuffle, so a customer with a large share of the invoices ships at most ``top`` rows
+    per input partition.
     """
     t = Tables(spark, data_dir)
-    w = Window.partitionBy("customer_id").orderBy(F.col("unit_price").desc_nulls_last(), "invoice_line_id")
-    ranked = (_customer_lines(t).withColumn("line_rank", F.row_number().over(w).cast("int"))
+    order = [F.col("unit_price").desc_nulls_last(), F.col("invoice_line_id")]
+    lines = distinct_invoice_lines(t, ["invoice_line_id", "stock_item_id", "unit_price"])
+    w = Window.partitionBy("customer_id").orderBy(*order)
+    ranked = (_with_customer(t, _top_per_invoice(lines, order, top))
+              .withColumn("line_rank", F.row_number().over(w).cast("int"))
               .where(F.col("line_rank") <= top))
     customers = t.customers.select("customer_id", "customer_name")
     return ranked.join(customers, "customer_id").select(
@@ -387,9 +406,18 @@ FROM x JOIN customers c ON c.customer_id = x.customer_id WHERE x.line_rank <= 2
 
 
 def customer_top_items(spark: SparkSession, data_dir: str, top: int = 2) -> DataFrame:
-    """Each customer's ``top`` dearest distinct (price, item) pairs and when last bought."""
+    """Each customer's ``top`` dearest distinct (price, item) pairs and when last bought.
+
+    A pair among a customer's top ``top`` is also among the top ``top`` pairs of every
+    invoice holding it, so invoices are cut to their top pairs before the join and the
+    latest date of each kept pair is still complete.
+    """
     t = Tables(spark, data_dir)
-    pairs = (_customer_lines(t).groupBy("customer_id", "unit_price", "stock_item_id")
+    order = [F.col("unit_price").desc_nulls_last(), F.col("stock_item_id")]
+    invoice_pairs = distinct_invoice_lines(t, ["stock_item_id", "unit_price"]).select(
+        "invoice_id", "unit_price", "stock_item_id").distinct()
+    pairs = (_with_customer(t, _top_per_invoice(invoice_pairs, order, top, F.dense_rank))
+             .groupBy("customer_id", "unit_price", "stock_item_id")
              .agg(F.max("invoice_date").alias("last_invoice_date")))
     w = Window.partitionBy("customer_id").orderBy(F.col("unit_price").desc_nulls_last(), "stock_item_id")
     ranked = pairs.withColumn("item_rank", F.dense_rank().over(w).cast("int")).where(F.col("item_rank") <= top)
