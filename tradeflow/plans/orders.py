@@ -235,11 +235,14 @@ def register_sql_routines(spark: SparkSession, data_dir: str) -> None:
     ``customer_sales_rows(id)``, a table function with no row without order lines, meant
     to be applied laterally to every customer:
     ``SELECT t.* FROM customers c, LATERAL customer_sales_rows(c.customer_id) t``.
-    Catalyst inlines both into joins against the view.
+    Catalyst inlines both into joins against the view.  The scalar form is written as an
+    aggregate subquery (the view has one row per customer, so ``MAX`` is that row's value),
+    which decorrelates into an outer join with an aggregate.
     """
     customer_order_totals(Tables(spark, data_dir)).createOrReplaceTempView("customer_sale_totals")
     spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION customer_sale_sum(id BIGINT) RETURNS DECIMAL(18,2)
-                 RETURN (SELECT CAST(sale_sum AS DECIMAL(18,2)) FROM customer_sale_totals WHERE customer_id = id)""")
+                 RETURN (SELECT MAX(CAST(sale_sum AS DECIMAL(18,2))) FROM customer_sale_totals
+                         WHERE customer_id = id)""")
     spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION customer_sales_rows(id BIGINT)
                  RETURNS TABLE (customer_id BIGINT, sum_total DECIMAL(38,2))
                  RETURN SELECT customer_id, CAST(sale_sum AS DECIMAL(38,2)) FROM customer_sale_totals
