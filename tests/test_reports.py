@@ -194,3 +194,12 @@ def test_sql_routine_matches_scalar_report(spark, data_dir):
     rows = spark.sql("SELECT t.* FROM routine_customers c, LATERAL customer_sales_rows(c.customer_id) t").collect()
     table = {r.customer_id: r.sum_total for r in orders.customer_sales_table(spark, data_dir).collect()}
     assert {r.customer_id: r.sum_total for r in rows} == table
+
+
+@pytest.mark.parametrize("fn", PLAN_CHECKED + [fn for _, _, fn, _ in REPORTS], ids=lambda f: f.__name__)
+def test_single_partition_exchanges_only_carry_aggregates(spark, data_dir, fn):
+    """No step moves raw rows into one task: single-partition exchanges sit on aggregates."""
+    lines = _plan(fn(spark, data_dir)).splitlines()
+    for i, line in enumerate(lines[:-1]):
+        if "Exchange SinglePartition" in line:
+            assert "HashAggregate" in lines[i + 1], lines[i + 1]
