@@ -150,10 +150,10 @@ def test_approximate_statistics_are_within_bounds(spark, data_dir):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -199,7 +199,13 @@ def test_sql_routine_matches_scalar_report(spark, data_dir):
 @pytest.mark.parametrize("fn", PLAN_CHECKED + [fn for _, _, fn, _ in REPORTS], ids=lambda f: f.__name__)
 def test_single_partition_exchanges_only_carry_aggregates(spark, data_dir, fn):
     """No step moves raw rows into one task: single-partition exchanges sit on aggregates."""
-    lines = _plan(fn(spark, data_dir)).splitlines()
+    lines = _plan(fn(spark, data_dir), "simple").splitlines()
+    assert any("Exchange" in line for line in lines) or len(lines) > 2
     for i, line in enumerate(lines[:-1]):
         if "Exchange SinglePartition" in line:
             assert "HashAggregate" in lines[i + 1], lines[i + 1]
+
+
+def test_single_partition_check_sees_exchanges(spark, data_dir):
+    plan = _plan(sales.invoice_running_total(spark, data_dir), "simple")
+    assert "Exchange SinglePartition" in plan
