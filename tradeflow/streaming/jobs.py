@@ -191,6 +191,16 @@ FED_ORDER = "_fed_order"
 def _apply_feed_batch(store: SnapshotStore, quarantine: str, batch: DataFrame, batch_id: int) -> None:
     if store.has_batch(batch_id):
         return
+    # The batch is read by several actions below; keep it (recomputed from the source
+    # files if an executor is lost) so the documents are not re-read for each.
+    batch = batch.persist()
+    try:
+        _merge_feed_batch(store, quarantine, batch, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def _merge_feed_batch(store: SnapshotStore, quarantine: str, batch: DataFrame, batch_id: int) -> None:
     items, malformed = shred_feed(batch)
     malformed.write.mode("overwrite").parquet(f"{quarantine}/malformed/_batch_id={batch_id}")
     items.where(~F.col("valid")).write.mode("overwrite").parquet(f"{quarantine}/invalid/_batch_id={batch_id}")
@@ -199,6 +209,9 @@ def _apply_feed_batch(store: SnapshotStore, quarantine: str, batch: DataFrame, b
     incoming = valid.groupBy(NAME_KEY).agg(
         F.max_by(F.struct(*catalog_xml.FED_COLUMNS), order).alias("_latest"),
         F.max(order).alias("_order"), F.min_by(F.col("stock_item_name"), order).alias("_first_name"))
+    if incoming.limit(1).count() == 0:
+        # Nothing valid arrived (empty or only quarantined documents): the snapshot stands.
+        return
     current = store.read()
     joined = current.join(incoming, NAME_KEY, "left")
     newer = F.col("_latest").isNotNull() & (F.col(FED_ORDER).isNull() | (F.col("_order") > F.col(FED_ORDER)))
