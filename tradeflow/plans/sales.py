@@ -95,16 +95,19 @@ FROM kept k JOIN r ON r.mon = date_trunc('month', k.invoice_date)
 def running_total_by_correlated_sum(spark: SparkSession, data_dir: str, after: str = "2015-01-01") -> DataFrame:
     """The same report with the running total as a sum over all months up to the row's own.
 
-    This is the inequality-correlated form (a range join of month totals to themselves,
-    at most one row per calendar month on each side); it checks the window form and lets
-    the two be timed side by side.
+    This is the correlated formulation (for each month, the sum of every month total at or
+    before it) without a window.  The inequality is turned into an equi-join: each month's
+    total is spread to every month from its own to the last one (a calendar-sized
+    expansion), summed per target month and joined back on the month.
     """
     t = Tables(spark, data_dir)
     kept = _kept_invoices(t, after).withColumn("_month", month_start("invoice_date"))
     months = kept.groupBy("_month").agg(money_sum("amount").alias("_month_total"))
-    earlier = months.select(F.col("_month").alias("_upto"), F.col("_month_total").alias("_t"))
-    cumulative = (F.broadcast(months.select("_month")).join(earlier, F.col("_upto") <= F.col("_month"))
-                  .groupBy("_month").agg(F.sum("_t").cast(TOTAL).alias("running_total")))
+    last = months.agg(F.max("_month")).scalar()
+    spread = months.select(
+        F.explode(F.sequence(F.col("_month"), last, F.expr("INTERVAL 1 MONTH"))).alias("_upto"), "_month_total")
+    cumulative = spread.groupBy(F.col("_upto").alias("_month")).agg(
+        F.sum("_month_total").cast(TOTAL).alias("running_total"))
     return (kept.join(F.broadcast(cumulative), "_month")
             .select("invoice_id", "customer_id", "customer_name", "invoice_date",
                     F.col("amount").cast(TOTAL).alias("amount"), "running_total"))
