@@ -20,3 +20,13 @@ def test_cli_lists_and_resolves_reports():
     names = _reports()
     assert "sales.invoice_running_total" in names and "streaming.jobs.catalog_feed_stream_upsert" in names
     assert _resolve("sales.invoice_running_total").__name__ == "invoice_running_total"
+
+
+def test_cli_runs_a_report_to_parquet(spark, data_dir, tmp_path):
+    from tradeflow.__main__ import main
+
+    out = str(tmp_path / "items")
+    main(["catalog.items_by_name", data_dir, "--output", out, "--param", "contains=urgent"])
+    written = spark.read.parquet(out)
+    assert written.columns == ["stock_item_id", "stock_item_name"]
+    assert written.count() > 0
