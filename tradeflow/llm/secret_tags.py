@@ -98,7 +98,7 @@ class SecretTagger:
     def emissions(self, features: np.ndarray) -> np.ndarray:
         return sum(table[features[..., i]] for i, table in enumerate(self.tables))
 
-    def train(self, features: np.ndarray, tags: np.ndarray, steps: int = 200, rate: float = 0.1, decay: float = 1e-3) -> None:
+    def train(self, features: np.ndarray, tags: np.ndarray, steps: int = 150, rate: float = 0.1, decay: float = 1e-3) -> None:
         """Raise the likelihood of ``tags`` (sequences, words) by Adam on exact gradients."""
         n, length = tags.shape
         weights = [*self.tables, self.moves]
@@ -120,11 +120,8 @@ class SecretTagger:
                 moves += np.exp(pair).sum(axis=0)
                 np.add.at(moves, (tags[:, t - 1], tags[:, t]), -1)
             off[rows[:, None], np.arange(length), tags] -= 1
-            slopes = []
-            for i, table in enumerate(self.tables):
-                slope = np.zeros_like(table)
-                np.add.at(slope, features[..., i], off)
-                slopes.append(slope)
+            slopes = [np.stack([np.bincount(features[..., i].ravel(), off[..., tag].ravel(), len(table)) for tag in range(3)], axis=1)
+                      for i, table in enumerate(self.tables)]
             for w, g, m, s in zip(weights, [*slopes, moves], mean, square):
                 g = g / n + decay * w
                 m += 0.1 * (g - m)
@@ -179,8 +176,8 @@ def _tags_of(text: str, count: int, values: list[tuple[int, int]]) -> np.ndarray
 def fit_tagger(docs: DataFrame, sample_docs: int = 6000, around: int = 12) -> SecretTagger | None:
     """Train on spans of words from about ``sample_docs`` documents, picked by a hash of their id.
 
-    Each secret that the patterns find there gives the ``2 * around`` words about it, and each
-    document one more stretch.  Returns None if the sample has no secret.
+    Each secret that the patterns find there gives the ``2 * around`` words about it, every
+    fourth document one more stretch, and those about words that look like keys but are none.  Returns None if the sample has no secret.
     """
     total = docs.count()
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -194,8 +191,11 @@ def fit_tagger(docs: DataFrame, sample_docs: int = 6000, around: int = 12) -> Se
                 continue
             tags = _tags_of(raw.decode("utf-8"), len(words), pattern_spans(raw)[1])
             features = text_features(words, known)
-            starts = [max(0, min(int(i) - around, len(words) - length)) for i in np.nonzero(tags == BEGIN)[0][:20]]
-            starts.append(crc32(raw) % (len(words) - length + 1))
+            alike = np.nonzero((features[:, 1] > 1) & (tags == OUTSIDE))[0]
+            centres = np.concatenate([np.nonzero(tags == BEGIN)[0][:20], alike[:3]])
+            starts = np.clip(centres - around, 0, len(words) - length).tolist()
+            if crc32(raw) % 4 == 0:
+                starts.append(crc32(raw) % (len(words) - length + 1))
             made += [(doc_id, features[i:i + length].astype(np.int32).tobytes(), tags[i:i + length].astype(np.int8).tobytes())
                      for i in starts]
         if made:
@@ -208,11 +208,26 @@ def fit_tagger(docs: DataFrame, sample_docs: int = 6000, around: int = 12) -> Se
     tags = np.stack([np.frombuffer(bytes(row["tags"]), np.int8) for row in sample]).astype(np.int64)
     if not tags.any():
         return None
+    features = np.stack([np.frombuffer(bytes(row["features"]), np.int32).reshape(length, -1) for row in sample])
     tagger = SecretTagger()
-    tagger.train(np.stack([np.frombuffer(bytes(row["features"]), np.int32).reshape(length, -1) for row in sample]), tags)
+    tagger.train(*_blurred(features, tags))
     return tagger
 
 
+def _blurred(features: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches, and those with secrets again with half of the exact shapes and words swapped.
+
+    Without these a tagger leans on the few names and lengths that its sample happens to hold.
+    """
+    rng = np.random.default_rng(0)
+    held = np.repeat(np.nonzero(tags.any(axis=1))[0], 8)
+    copies = features[held]
+    for column, size in ((0, SHAPES), (2, WORDS), (3, WORDS), (4, WORDS)):
+        other = rng.integers(size, size=copies.shape[:2])
+        copies[..., column] = np.where(rng.random(copies.shape[:2]) < 0.5, other, copies[..., column])
+    return np.concatenate([features, copies]), np.concatenate([tags, tags[held]])
+
+
 def find_secrets(raw: bytes | None, tagger: SecretTagger | None, known: _WordFeatures | None = None) -> list[Span]:
     """All secrets of a UTF-8 text by place, then kind: the patterns' and what is tagged beside them."""
     if not raw or not (words := raw.split()):
