@@ -39,9 +39,10 @@ SPACE = "▁"
 # Runs that no piece reaches out of: letters, digits, or signs, each with the spaces before it.
 ATOM = re.compile(rf"{SPACE}*(?:[^\W\d_]+|(?:[^{SPACE}\w\x00-\x1f]|_)+|\d+)|{SPACE}+|[\x00-\x1f]|.", re.S)
 
-_SUBSTRINGS = """flatten(transform(sequence(0, length(word) - {least}), s ->
-    transform(sequence({least}, least({most}, length(word) - s)), n ->
-        struct(s, s + n as e, substring(word, s + 1, n) as piece))))"""
+# The first entry is no substring; it keeps words without any piece in the lattice.
+_SUBSTRINGS = """concat(array(struct(0 as s, 0 as e, '' as piece)), flatten(transform(sequence(0, length(word) - 1), s ->
+    transform(sequence(1, least({most}, length(word) - s)), n ->
+        struct(s, s + n as e, substring(word, s + 1, n) as piece)))))"""
 # Joins the two parts between s and e if both ends still are boundaries with one other between.
 _MERGE = """aggregate(edges, sequence(0, length(word)), (b, x) ->
     if(array_position(b, x.s) > 0 and get(b, int(array_position(b, x.s)) + 1) = x.e,
@@ -57,29 +58,24 @@ _PARTS = "array_join(transform(sequence(1, size(b) - 1), i -> substring(word, ge
 
 
 def segment(words: DataFrame, pieces: DataFrame, merges: bool = True, longest: int = 16) -> DataFrame:
-    """``word, parts`` for each distinct ``word``: its pieces in order, joined by line breaks.
+    """Add ``parts`` to each distinct ``word``: its pieces in order, joined by line breaks.
 
     ``pieces`` has ``piece, score``, at most ``longest`` characters each; it is as large as one
     vocabulary and is broadcast.  With ``merges`` scores rank byte-pair merges, highest first.
-    Words without a line break and of at least one character are expected.  Characters that
-    are no piece stay single; in a best path they cost more than any piece.
+    Words have at least one character and no line break; other columns are carried along.
+    Characters that are no piece stay single; in a best path they cost more than any piece.
     """
-    least = 2 if merges else 1
-    spans = (words.where(F.length("word") >= least)
-             .select("word", F.explode(F.expr(_SUBSTRINGS.format(least=least, most=longest))).alias("x")).select("word", "x.*"))
+    others = [c for c in words.columns if c != "word"]
+    spans = (words.select(*words.columns, F.explode(F.expr(_SUBSTRINGS.format(most=longest))).alias("x"))
+             .select(*words.columns, "x.*"))
+    found = spans.join(F.broadcast(pieces), "piece", "left")
     if merges:
-        found = spans.join(F.broadcast(pieces), "piece")
-        edge = F.struct((-F.col("score")).alias("rank"), "s", "e")
+        edges = found.where("e = 0 or score is not null and e > s + 1").select(*words.columns, F.struct((-F.col("score")).alias("rank"), "s", "e").alias("edge"))
     else:
-        found = (spans.join(F.broadcast(pieces), "piece", "left").where("score is not null or e = s + 1")
-                 .withColumn("score", F.coalesce("score", F.lit(-1e6))))
-        edge = F.struct("e", "s", "score")
-    lattice = found.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    solved = lattice.withColumn("b", F.expr(_MERGE if merges else _BEST_PATH)).select("word", F.expr(_PARTS).alias("parts"))
-    if not merges:
-        return solved
-    single = F.expr("array_join(transform(sequence(1, length(word)), i -> substring(word, i, 1)), '\\n')")
-    return words.join(solved, "word", "left").select("word", F.coalesce("parts", single).alias("parts"))
+        edges = (found.where("e > 0 and (score is not null or e = s + 1)")
+                 .select(*words.columns, F.struct("e", "s", F.coalesce("score", F.lit(-1e6)).alias("score")).alias("edge")))
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"), *[F.first(c).alias(c) for c in others])
+    return lattice.withColumn("b", F.expr(_MERGE if merges else _BEST_PATH)).select(*words.columns, F.expr(_PARTS).alias("parts"))
 
 
 @dataclass
@@ -172,13 +168,14 @@ def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 2
         yield {"word": list(seen), "n": list(seen.values())}
 
     sample = map_batches(docs.where(draw < sample_docs / max(1, docs.count())), ["text"], count, "word binary, n long")
-    top = [bytes(row["word"]) for row in sample.where("length(word) > 0").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(words).select("word").collect()]
+    top = (sample.where("length(word) > 0").groupBy("word").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), "word").limit(words).select("word").toArrow().column(0).to_pylist())
     split = {word: ATOM.findall(SPACE + word.decode()) for word in top}
     distinct = sorted({atom for parts in split.values() for atom in parts if atom >= " "})
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = spark.createDataFrame(pa.table({"word": pa.array(distinct, pa.string())})).repartition(slices, "word")
-    atoms = {row["word"]: vocabulary.pack(row["parts"]) for row in segment(table, vocabulary.table(spark)).collect()}
+    solved = segment(table, vocabulary.table(spark)).toArrow()
+    atoms = {word.as_py(): vocabulary.pack(parts.as_py()) for word, parts in zip(solved.column("word"), solved.column("parts"))}
     vocabulary.frequent = {word: b"".join(atoms[a] if a >= " " else vocabulary.control(a) for a in parts)
                            for word, parts in split.items()}
     return atoms
@@ -227,8 +224,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> D
     # A word is here because it is rare in the sample, so its list of documents is short.
     rest = (map_batches(docs, ["doc_id", "text"], find_rest, "word string, keys array<long>").repartition(slices, "word")
             .groupBy("word").agg(F.flatten(F.collect_list("keys")).alias("keys")))
-    solved = segment(rest.select("word"), vocabulary.table(spark))
-    by_document = (rest.join(solved, "word").select(F.explode("keys").alias("key"), "parts")
+    solved = segment(rest, vocabulary.table(spark))
+    by_document = (solved.select(F.explode("keys").alias("key"), "parts").repartition(slices, "key")
                    .groupBy("key").agg(F.collect_set("parts").alias("parts")))
     texts = map_batches(docs, ["doc_id", "text"], squeeze, "doc_id long, key long, text binary")
     return map_batches(texts.join(by_document, "key", "left"), ["doc_id", "text", "parts"], assemble,

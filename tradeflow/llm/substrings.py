@@ -50,9 +50,13 @@ def minimisers(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return least, twice
 
 
-def _pack(buckets: int):
-    """Work on a batch of documents: packed strings by bucket, and copies settled here."""
+def _pack(buckets: int, at_once: int = 4096):
+    """Work on batches of documents: packed strings by bucket, and copies settled here."""
     def work(batch: pa.RecordBatch) -> Iterable[dict]:
+        for i in range(0, batch.num_rows, at_once):
+            yield from pack(batch.slice(i, at_once))
+
+    def pack(batch: pa.RecordBatch) -> Iterable[dict]:
         ids, texts = batch.column(0).to_pylist(), utf8(batch.column(1))
         first: dict[bytes, int] = {}
         strings, marks, docs, starts, inner = [], [], [], [], []
