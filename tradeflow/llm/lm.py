@@ -153,14 +153,14 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def build_lexicon(counts: DataFrame, frequent_words: int = 200_000) -> Lexicon:
-    """Summarise ``count_words`` for the tasks; at most ``frequent_words`` words are collected."""
+    """Summarise ``count_words`` for the tasks; at most ``frequent_words`` words and the end are collected."""
     size = F.floor(F.log2("n") * 16).cast("int")
     held, least = 0, 1 << 30
     for step, words in sorted(counts.groupBy(size).count().collect(), reverse=True):
         if held + words > frequent_words:
             break
         held, least = held + words, step
-    top = sorted(((-n, bytes(word)) for word, n in counts.where(size >= least).collect()))
+    top = sorted(((-n, bytes(word)) for word, n in counts.where((size >= least) | (F.length("word") == 0)).collect()))
     common = [word for _, word in top if word != END][:COMMON]
     numbers = {END: 0} | {word: i for i, word in enumerate(common, 1)}
     # -1 in a text's positions reads the last entry, which is replaced by the word's own.

@@ -36,8 +36,9 @@ from tradeflow.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
+OWN_MARK = "\ud800"  # stands for the space mark where a text itself holds it; no text holds this
 # Runs that no piece reaches out of: letters, digits, or signs, each with the spaces before it.
-ATOM = re.compile(rf"{SPACE}*(?:[^\W\d_]+|(?:[^{SPACE}\w\x00-\x1f]|_)+|\d+)|{SPACE}+|[\x00-\x1f]|.", re.S)
+ATOM = re.compile(rf"{SPACE}*(?:[^\W\d_]+|(?:[^{SPACE}{OWN_MARK}\w\x00-\x1f]|_)+|\d+)|{SPACE}+|[\x00-\x1f]|.", re.S)
 
 # The first entry is no substring; it keeps words without any piece in the lattice.
 _SUBSTRINGS = """concat(array(struct(0 as s, 0 as e, '' as piece)), flatten(transform(sequence(0, length(word) - 1), s ->
@@ -78,6 +79,16 @@ def segment(words: DataFrame, pieces: DataFrame, merges: bool = True, longest: i
     return lattice.withColumn("b", F.expr(_MERGE if merges else _BEST_PATH)).select(*words.columns, F.expr(_PARTS).alias("parts"))
 
 
+def marked(text: bytes) -> str:
+    """The text with a space before it and all spaces written as marks."""
+    return SPACE + text.decode().replace(SPACE, OWN_MARK).replace(" ", SPACE)
+
+
+def is_control(atom: str) -> bool:
+    """Whether the atom has fixed pieces: control characters and a text's own space marks."""
+    return atom < " " or atom == OWN_MARK
+
+
 @dataclass
 class Vocabulary:
     """Pieces of a SentencePiece model file whose text is taken as it is."""
@@ -106,7 +117,9 @@ class Vocabulary:
         return np.array(made, np.int32).tobytes()
 
     def control(self, character: str) -> bytes:
-        """Packed number of a control character, as its own piece or as its byte."""
+        """Packed numbers of a control character, as its own piece or as its byte."""
+        if character == OWN_MARK:
+            return np.array([self.bytes_at + b for b in SPACE.encode()], np.int32).tobytes()
         return np.array([self.numbers.get(character, self.bytes_at + ord(character))], np.int32).tobytes()
 
     def encode(self, text: bytes, atoms: dict[str, bytes], missing: set[str] | None = None) -> bytes:
@@ -115,19 +128,19 @@ class Vocabulary:
             return b""
         words = text.split(b" ")
         if b"" in words:  # several spaces in a row belong together
-            return self._atoms(SPACE + text.decode().replace(" ", SPACE), atoms, missing)
+            return self._atoms(marked(text), atoms, missing)
         packed = list(map(self.frequent.get, words))
         for i, known in enumerate(packed):
             if known is None:
-                packed[i] = self._atoms(SPACE + words[i].decode(), atoms, missing)
+                packed[i] = self._atoms(marked(words[i]), atoms, missing)
         return b"".join(packed)
 
-    def _atoms(self, marked: str, atoms: dict[str, bytes], missing: set[str] | None) -> bytes:
+    def _atoms(self, text: str, atoms: dict[str, bytes], missing: set[str] | None) -> bytes:
         out = []
-        for atom in ATOM.findall(marked):
+        for atom in ATOM.findall(text):
             known = atoms.get(atom)
             if known is None:
-                if atom < " ":
+                if is_control(atom):
                     known = atoms[atom] = self.control(atom)
                 elif missing is None:
                     raise KeyError(atom)
@@ -170,13 +183,13 @@ def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 2
     sample = map_batches(docs.where(draw < sample_docs / max(1, docs.count())), ["text"], count, "word binary, n long")
     top = (sample.where("length(word) > 0").groupBy("word").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "word").limit(words).select("word").toArrow().column(0).to_pylist())
-    split = {word: ATOM.findall(SPACE + word.decode()) for word in top}
-    distinct = sorted({atom for parts in split.values() for atom in parts if atom >= " "})
+    split = {word: ATOM.findall(marked(word)) for word in top}
+    distinct = sorted({atom for parts in split.values() for atom in parts if not is_control(atom)})
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = spark.createDataFrame(pa.table({"word": pa.array(distinct, pa.string())})).repartition(slices, "word")
     solved = segment(table, vocabulary.table(spark)).toArrow()
     atoms = {word.as_py(): vocabulary.pack(parts.as_py()) for word, parts in zip(solved.column("word"), solved.column("parts"))}
-    vocabulary.frequent = {word: b"".join(atoms[a] if a >= " " else vocabulary.control(a) for a in parts)
+    vocabulary.frequent = {word: b"".join(vocabulary.control(a) if is_control(a) else atoms[a] for a in parts)
                            for word, parts in split.items()}
     return atoms
 
@@ -185,7 +198,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> D
     """``doc_id, ids, n_tokens, round_trip`` for every row of ``docs``, from its whole text.
 
     ``ids`` are the piece numbers, empty for null and empty texts; ``round_trip`` says whether
-    decoding them gives the text again.  It does unless a text itself holds the space mark.
+    decoding them gives the text again.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
