@@ -7,6 +7,7 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
+from tradeflow.functions.text import right_aligned
 from tradeflow.operators.constraints import ConstraintViolation
 from tradeflow.plans import catalog, credentials, people
 from tradeflow.sources import bulk, catalog_xml
@@ -96,6 +97,7 @@ EDGE_PEOPLE = [
     (1, "Зоряна Ковальчук", "Зоряна", None, True, True, False, "", None, "z@example.org", None),
     (2, 'Said "Sam";;Smith', "Sam", "sam", False, False, False, None, "(1) 2", "", None),
     (3, "  padded  ", "p", None, False, True, True, None, None, None, None),
+    (4, "\\N", "\\\\", "a\nb\r\n", False, True, True, "C:\\new\\", "\\\\n", "\\", None),
 ]
 
 
@@ -105,9 +107,32 @@ def test_bulk_round_trip_keeps_every_value(spark, tmp_path):
     raw = b"".join(open(os.path.join(tmp_path / "files", f), "rb").read()
                    for f in os.listdir(tmp_path / "files") if f.startswith("part-"))
     assert ";;".encode("utf-16-le") in raw
-    good, rejects = bulk.read_bulk(spark, str(tmp_path / "files"), people.PEOPLE_SCHEMA)
-    assert sorted(map(tuple, good.collect())) == sorted(EDGE_PEOPLE)
-    assert rejects.count() == 0
+    with bulk.read_bulk(spark, str(tmp_path / "files"), people.PEOPLE_SCHEMA) as (good, rejects):
+        assert sorted(map(tuple, good.collect())) == sorted(EDGE_PEOPLE)
+        assert rejects.count() == 0
+
+
+def test_unclosed_quote_costs_only_its_own_line(spark, tmp_path):
+    # Made-up lines: the second one is damaged.
+    lines = ["1;;a;;a;;\\N;;true;;true;;true;;\\N;;\\N;;\\N;;\\N", '2;;"b;;b;;\\N;;true;;true;;true;;\\N;;\\N;;\\N;;\\N',
+             "3;;c;;c;;\\N;;true;;true;;true;;\\N;;\\N;;\\N;;\\N", "4;;d;;d;;\\N;;true;;true;;true;;\\N;;\\N;;\\N;;\\N"]
+    bulk.write_bulk_lines(spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1), str(tmp_path / "files"))
+    with bulk.read_bulk(spark, str(tmp_path / "files"), people.PEOPLE_SCHEMA) as (good, rejects):
+        assert sorted(r.person_id for r in good.collect()) == [1, 3, 4]
+        assert [r.line for r in rejects.collect()] == [lines[1]]
+
+
+def test_long_ids_are_exported_in_full(spark):
+    rows = spark.createDataFrame([(7,), (123456789012,)], "n long")
+    assert [r[0] for r in rows.select(right_aligned("n")).collect()] == ["         7", "123456789012"]
+
+
+def test_items_need_a_name_and_line_breaks_around_values_do_not_count(spark):
+    body = ("<StockItems><Item><SupplierID>1</SupplierID></Item>"
+            '<Item Name="A"><SupplierID>\n\t1 </SupplierID><IsChillerStock>\n1\n</IsChillerStock></Item></StockItems>')
+    feed = spark.createDataFrame([(1, "a.xml", None, body)], "feed_id long, file_name string, received_at timestamp_ntz, body string")
+    rows = sorted(catalog.shred_feed(feed)[0].collect(), key=lambda r: r.item_position)
+    assert [(r.valid, r.supplier_id, r.is_chiller_stock) for r in rows] == [(False, 1, None), (True, 1, True)]
 
 
 def test_corrupt_lines_are_diverted_and_second_load_fails(spark, tmp_path):
@@ -121,11 +146,11 @@ def test_corrupt_lines_are_diverted_and_second_load_fails(spark, tmp_path):
     table = str(tmp_path / "people")
     people.create_keyed_people_table(spark, table)
     loaded = people.bulk_import_people(spark, f"{files}/*", table, str(tmp_path / "rejects"))
-    assert sorted(r.person_id for r in loaded.collect()) == [1, 2, 3]
+    assert sorted(r.person_id for r in loaded.collect()) == [1, 2, 3, 4]
     assert sorted(r.line for r in spark.read.parquet(str(tmp_path / "rejects")).collect()) == sorted(corrupt)
     with pytest.raises(ConstraintViolation):
         people.bulk_import_people(spark, f"{files}/good", table, str(tmp_path / "rejects2"))
-    assert spark.read.parquet(table).count() == 3
+    assert spark.read.parquet(table).count() == 4
 
 
 def test_roundtrip_job_equals_people(spark, data_dir, tmp_path):

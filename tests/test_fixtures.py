@@ -33,7 +33,7 @@ def test_running_total_shares_the_month_value(spark, tmp_path):
                    (3, 7, None, 2, 3, D(2016, 2, 5)), (4, 7, None, 2, 3, D(2015, 1, 1))], INVOICES),
         invoice_lines=([(1, 1, 5, 1, M(10)), (2, 2, 5, 2, M(10)), (2, 2, 5, 2, M(10)), (3, 3, 5, 1, M(5)),
                         (4, 4, 5, 1, M(99))], LINES),
-        customers=([(7, "Tailspin Toys (Gasport, NY)")], CUSTOMERS))
+        customers=([(7, "Corner Shop (Milltown, XX)")], CUSTOMERS))
     rows = {r.invoice_id: (r.amount, r.running_total) for r in sales.invoice_running_total(spark, root).collect()}
     assert rows == {1: (M("10.00"), M("30.00")), 2: (M("20.00"), M("30.00")), 3: (M("5.00"), M("35.00"))}
 

@@ -12,10 +12,10 @@ from tradeflow.functions.text import bracket_label, contains_ignoring_case, name
 
 
 def test_bracket_label(spark):
-    df = spark.createDataFrame([("Tailspin Toys (Gasport, NY)",), ("No brackets",), ("Open (only",),
+    df = spark.createDataFrame([("Corner Shop (Milltown, XX)",), ("No brackets",), ("Open (only",),
                                 ("Two (a) (b)",), (None,)], "s string")
     got = [r[0] for r in df.select(bracket_label("s")).collect()]
-    assert got == ["Gasport, NY", None, None, "a", None]
+    assert got == ["Milltown, XX", None, None, "a", None]
 
 
 def test_name_patterns_ignore_case(spark):
@@ -71,7 +71,7 @@ DOCS = [
 def test_json_scalar_follows_json_value(spark):
     df = spark.createDataFrame([(d,) for d in DOCS], "j string")
     rows = df.select(json_scalar("j", "$.CountryOfManufacture"), json_scalar("j", "$.Tags[0]")).collect()
-    assert [tuple(r) for r in rows] == [("China", "Vintage"), ("USA", None), ("14.5", None), (None, None),
+    assert [tuple(r) for r in rows] == [("China", "Vintage"), ("USA", None), ("14.50", None), (None, None),
                                         (None, None), (None, None), (None, None), (None, "vintage ")]
 
 

@@ -26,6 +26,18 @@ def test_not_in_is_null_aware(spark, values, kept):
     assert _ids(not_in(left, "x", sub, "v")) == kept
 
 
+@pytest.mark.parametrize("values, kept", [([], [None, 1]), ([2], [1]), ([None], [])])
+def test_null_is_not_in_an_empty_set_only(spark, values, kept):
+    left = spark.createDataFrame([(1,), (None,)], "x int")
+    sub = spark.createDataFrame([(v,) for v in values], "v int")
+    assert sorted([r.x for r in not_in(left, "x", sub, "v").collect()], key=str, reverse=True) == kept
+
+
+def test_crosstab_without_cells_has_no_rows(spark):
+    cells = spark.createDataFrame([], "month date, label string, _n long")
+    assert count_crosstab(cells, ["month"], spark.createDataFrame([("a",)], "label string")).count() == 0
+
+
 @pytest.mark.parametrize("values, kept", [([], [1]), ([2], [1]), ([2, None], []), ([0], [])])
 def test_less_equal_all(spark, values, kept):
     left = spark.createDataFrame([(1,)], "x int")

@@ -1,5 +1,6 @@
 """Versioned snapshots, the wide cross-tab form, and the snapshots the maintenance jobs write."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradeflow.operators.reshape import count_crosstab, to_wide
@@ -42,3 +43,16 @@ def test_delete_and_update_jobs_write_snapshots_and_feeds(spark, data_dir, tmp_p
     after = SnapshotStore(spark, f"{out2}/customers").read()
     assert after.count() == customers.count()
     assert after.where(F.col("website_url") == "http://x.example").count() == updated.count()
+
+
+def test_write_can_be_repeated_after_a_stop_before_its_commit(spark, tmp_path, monkeypatch):
+    store = SnapshotStore(spark, str(tmp_path / "t"))
+    first, second = spark.range(3), spark.range(5)
+    store.write(first)
+    with monkeypatch.context() as stop:
+        stop.setattr(store, "_commit", lambda *entry: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.write(second, changes=first)
+    assert store.read().count() == 3
+    store.write(second, changes=first)
+    assert (store.latest_version(), store.read().count(), store.changes().count()) == (2, 5, 3)

@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--param", action="append", default=[], help="report parameter as name=value")
-    parser.add_argument("--master", default=None, help="Spark master when no session is configured")
+    parser.add_argument("--master", default=None, help="Spark master; without it spark-submit's holds")
     parser.add_argument("--list", action="store_true", help="list the reports")
     args = parser.parse_args(argv)
     if args.list or not args.report:
@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     from tradeflow.session import build_session
 
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master)
     params = dict(p.split("=", 1) for p in args.param)
     df = _resolve(args.report)(spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
     if args.output:

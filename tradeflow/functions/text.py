@@ -33,7 +33,7 @@ def starts_with_ignoring_case(c, prefix: str) -> Column:
 def bracket_label(c) -> Column:
     """Text between the first ``(`` and the next ``)`` after it; NULL without such a pair.
 
-    ``Tailspin Toys (Gasport, NY)`` gives ``Gasport, NY``.
+    ``Corner Shop (Milltown, XX)`` gives ``Milltown, XX``.
     """
     s = col_of(c)
     open_at = F.instr(s, "(")
@@ -42,5 +42,6 @@ def bracket_label(c) -> Column:
 
 
 def right_aligned(c, width: int = 10) -> Column:
-    """A number right-aligned in ``width`` characters (``STR(n)``)."""
-    return F.lpad(col_of(c).cast("string"), width, " ")
+    """A number right-aligned in ``width`` characters; longer ones are written in full."""
+    text = col_of(c).cast("string")
+    return F.when(F.length(text) >= width, text).otherwise(F.lpad(text, width, " "))

@@ -17,7 +17,8 @@ def not_in(df: DataFrame, column: str, subquery: DataFrame, sub_column: str) ->
     """Rows of ``df`` whose ``column`` is ``NOT IN`` ``subquery.sub_column``."""
     values = subquery.select(F.col(sub_column).alias("_v"))
     has_null = values.agg(F.coalesce(F.max(F.col("_v").isNull().cast("int")), F.lit(0))).scalar()
-    kept = df.where(F.col(column).isNotNull()).join(
+    count = values.agg(F.count(F.lit(1))).scalar()
+    kept = df.where(F.col(column).isNotNull() | (count == 0)).join(
         values.where(F.col("_v").isNotNull()).distinct(),
         F.col(column) == F.col("_v"), "left_anti")
     return kept.where(has_null == 0)

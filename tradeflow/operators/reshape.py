@@ -47,11 +47,10 @@ def _grid(rows: DataFrame, universe: DataFrame, row_keys: list[str]) -> DataFram
     """Every (row key, label) pair, generated label by label from the row-key list.
 
     The row keys of a cross-tab are calendar months, so their list is small; it is
-    attached to each label as an array and exploded next to it.
+    attached to each label as an array, by a scalar subquery, and exploded next to it.
     """
-    keys = rows.collect()
-    entries = F.array(*[F.struct(*[F.lit(r[k]).alias(k) for k in row_keys]) for r in keys])
-    return universe.select("label", F.explode(entries).alias("_row")).select(
+    entries = rows.agg(F.collect_list(F.struct(*row_keys))).scalar()
+    return universe.select("label", entries.alias("_rows")).select("label", F.explode("_rows").alias("_row")).select(
         *[F.col(f"_row.{k}").alias(k) for k in row_keys], "label")
 
 

@@ -88,11 +88,9 @@ def audit_rows(step: int, changes: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- jobs
 
-def _commit(spark: SparkSession, store: SnapshotStore, new: DataFrame, changes: DataFrame, root: str,
-            name: str, mark: int | None = None) -> DataFrame:
-    version = store.write(new, mark)
-    changes.write.mode("errorifexists").parquet(f"{root}/changes/{name}-v{version:06d}")
-    return spark.read.parquet(f"{root}/changes/{name}-v{version:06d}")
+def _commit(store: SnapshotStore, new: DataFrame, changes: DataFrame, mark: int | None = None) -> DataFrame:
+    """Write the snapshot with its change feed; returns the feed."""
+    return store.changes(store.write(new, mark, changes=changes))
 
 
 def run_insert_batch(spark: SparkSession, customers: DataFrame, batch: DataFrame, output: str) -> DataFrame:
@@ -102,7 +100,7 @@ def run_insert_batch(spark: SparkSession, customers: DataFrame, batch: DataFrame
     new, changes = insert_customer_batch(customers, batch, store.sequence_mark())
     changes = changes.checkpoint(eager=True)
     mark = changes.agg(F.max("key")).first()[0]
-    return insert_report(_commit(spark, store, new, changes, output, "insert", mark))
+    return insert_report(_commit(store, new, changes, mark))
 
 
 def run_merge(spark: SparkSession, customers: DataFrame, source: DataFrame, new_website: str, as_of,
@@ -110,7 +108,7 @@ def run_merge(spark: SparkSession, customers: DataFrame, source: DataFrame, new_
     """Merge ``source``; repeated source ids fail before anything is written."""
     store = SnapshotStore(spark, f"{output}/customers")
     new, changes = merge_customers(customers, source, new_website, as_of)
-    return merge_report(_commit(spark, store, new, changes, output, "merge"))
+    return merge_report(_commit(store, new, changes))
 
 
 def customer_delete_by_predicate(spark: SparkSession, data_dir: str, name: str = "Bluefin Gifts (Head Office)",
@@ -119,7 +117,7 @@ def customer_delete_by_predicate(spark: SparkSession, data_dir: str, name: str =
     root = output or new_output_path(spark, "customer_delete")
     store = SnapshotStore(spark, f"{root}/customers")
     new, changes = delete_customers_named(Tables(spark, data_dir).customers, name)
-    return delete_report(_commit(spark, store, new, changes, root, "delete"))
+    return delete_report(_commit(store, new, changes))
 
 
 CUSTOMER_DELETE_BY_PREDICATE_SQL = """
@@ -135,7 +133,7 @@ def customer_update_by_predicate(spark: SparkSession, data_dir: str, name: str =
     root = output or new_output_path(spark, "customer_update")
     store = SnapshotStore(spark, f"{root}/customers")
     new, changes = update_customer_website(Tables(spark, data_dir).customers, name, new_website)
-    return update_report(_commit(spark, store, new, changes, root, "update"))
+    return update_report(_commit(store, new, changes))
 
 
 CUSTOMER_UPDATE_BY_PREDICATE_SQL = """
@@ -153,7 +151,7 @@ def run_maintenance(spark: SparkSession, customers: DataFrame, batch: DataFrame,
     store = SnapshotStore(spark, f"{output}/customers")
     new, inserted = insert_customer_batch(customers, batch, store.sequence_mark())
     inserted = inserted.checkpoint(eager=True)
-    store.write(new, inserted.agg(F.max("key")).first()[0])
+    store.write(new, inserted.agg(F.max("key")).first()[0], changes=inserted)
     feeds = [audit_rows(1, inserted)]
     steps = [
         lambda table: delete_customers_named(table, delete_name),
@@ -163,7 +161,7 @@ def run_maintenance(spark: SparkSession, customers: DataFrame, batch: DataFrame,
     for number, step in enumerate(steps, start=2):
         new, changes = step(store.read())
         changes = changes.checkpoint(eager=True)
-        store.write(new)
+        store.write(new, changes=changes)
         feeds.append(audit_rows(number, changes))
     combined = feeds[0]
     for feed in feeds[1:]:

@@ -44,8 +44,9 @@ def picked_orders_page(spark: SparkSession, data_dir: str, page: int = 11, page_
     t = Tables(spark, data_dir)
     picked = (t.sales_orders.where(F.col("picking_completed_when").isNotNull())
               .select("order_id", "order_date", "customer_id"))
-    lines = (distinct_order_lines(t, ["unit_price", "quantity"], picked)
-             .where((F.col("unit_price") > F.lit(min_price)) | (F.col("quantity") > F.lit(min_quantity))))
+    # Repeats are equal in every column, so they may be dropped after the filter.
+    lines = distinct_children(t.order_lines.where((F.col("unit_price") > F.lit(min_price)) | (F.col("quantity") > F.lit(min_quantity))),
+                              "order_id", "order_line_id", [])
     customers = t.customers.select("customer_id", "customer_name")
     rows = (lines.join(picked, "order_id")
             .select("order_id", "order_line_id", "order_date", "customer_id",
@@ -101,7 +102,7 @@ def buyers_of_item(spark: SparkSession, data_dir: str, item_name: str = "Office
     t = Tables(spark, data_dir)
     items = t.stock_items.where(name_key("stock_item_name") == F.lit(item_name.rstrip(" ").lower())) \
         .select("stock_item_id")
-    orders = (t.order_lines.select("order_id", "stock_item_id").join(F.broadcast(items), "stock_item_id", "left_semi")
+    orders = (t.order_lines.select("order_id", "stock_item_id").join(items, "stock_item_id", "left_semi")
               .select("order_id").distinct())
     buyers = t.sales_orders.select("order_id", "customer_id").join(orders, "order_id", "left_semi") \
         .select("customer_id").distinct()

@@ -78,12 +78,11 @@ def append_people(spark: SparkSession, rows: DataFrame, table_path: str) -> None
 def bulk_import_people(spark: SparkSession, files: str, table_path: str, rejects_path: str) -> DataFrame:
     """Load bulk people files into the keyed table; unparsable lines go to ``rejects_path``.
 
-    Returns the rows that were loaded.
+    Returns the whole table after the load.
     """
-    good, rejects = bulk.read_bulk(spark, files, PEOPLE_SCHEMA)
-    rejects.write.mode("errorifexists").parquet(rejects_path)
-    append_people(spark, good, table_path)
-    good.unpersist()
+    with bulk.read_bulk(spark, files, PEOPLE_SCHEMA) as (good, rejects):
+        rejects.write.mode("errorifexists").parquet(rejects_path)
+        append_people(spark, good, table_path)
     return spark.read.schema(PEOPLE_SCHEMA).parquet(table_path)
 
 

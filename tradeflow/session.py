@@ -47,10 +47,14 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2) ->
     }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int = 8,
                   app_name: str = "tradeflow", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings and the UI off."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the recommended settings and the UI off.
+
+    Without ``master`` the one given to ``spark-submit`` holds.
+    """
+    builder = SparkSession.builder.master(master) if master else SparkSession.builder
+    builder = (builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))

@@ -229,10 +229,17 @@ def _merge_feed_batch(store: SnapshotStore, quarantine: str, batch: DataFrame, b
                               for c in current.columns])
     new_table = updated.select(*current.columns).unionByName(inserted).checkpoint(eager=True)
     mark = new_table.agg(F.max("stock_item_id")).first()[0]
-    version = store.write(new_table, mark, batch_id)
-    changed = (new_table.join(incoming.select(NAME_KEY), NAME_KEY, "left_semi")
-               .select(F.lit(version).alias("version"), "stock_item_id", NAME_KEY))
-    changed.write.mode("overwrite").parquet(f"{store.root}/_changes/_batch_id={batch_id}")
+    store.write(new_table, mark, batch_id, _changed_items(current, new_table))
+
+
+def _changed_items(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``action, stock_item_id, before, after`` for items that are new or have other fed values."""
+    columns = ["stock_item_name", *catalog_xml.FED_COLUMNS]
+    old = before.select("stock_item_id", F.struct(*columns).alias("before"))
+    new = after.select("stock_item_id", F.struct(*columns).alias("after"))
+    return (new.join(old, "stock_item_id", "left").where(~F.col("after").eqNullSafe(F.col("before")))
+            .select(F.when(F.col("before").isNull(), "insert").otherwise("update").alias("action"),
+                    "stock_item_id", "before", "after"))
 
 
 def stream_catalog_upsert(spark: SparkSession, source: str, stock_items: DataFrame, output: str,
