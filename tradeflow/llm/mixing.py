@@ -25,6 +25,7 @@ from tradeflow.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 _SETTLED = 1e-9
+_SENT_SOURCES = 10_000
 _LANDING = 12  # documents of a source whose outcomes are tried out together at the end
 
 
@@ -106,6 +107,17 @@ def _flight(land: bool):
     return run
 
 
+def _joined(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their source's row in the checkpointed table ``sources``.
+
+    Sources are few as a rule, and then sent to all tasks; more than ``_SENT_SOURCES`` meet
+    their rows in a shuffle, in which large sources are split.
+    """
+    named = sources.withColumnRenamed("source", "of")
+    named = F.broadcast(named) if sources.count() <= _SENT_SOURCES else named
+    return rows.join(named, rows["source"].eqNullSafe(named["of"])).drop("of")
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, total_share: float = 1.5,
         most_repeats: float = 2.0, block_rows: int = 4096) -> DataFrame:
     """How often each document enters the mix.
@@ -121,17 +133,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, total_share:
                         .alias("size")).checkpoint()
     targets = source_targets(sized, weights, total_share, most_repeats).checkpoint()
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    named = targets.withColumnRenamed("source", "of")
-    rows = (sized.join(named, sized["source"].eqNullSafe(named["of"])).drop("of")
+    rows = (_joined(sized, targets)
             .withColumn("whole", F.floor(rate + F.lit(_SETTLED)).cast("long"))
             .withColumn("chance", F.greatest(rate - F.col("whole"), F.lit(0.0)))
             .withColumn("spread", F.xxhash64("doc_id", "size")))
     done, open_rows = None, rows
     while True:
-        held = open_rows.groupBy("source").agg(F.count(F.lit(1)).alias("held")).withColumnRenamed("source", "of").checkpoint()
+        held = open_rows.groupBy("source").agg(F.count(F.lit(1)).alias("held")).checkpoint()
         last = (held.agg(F.max("held")).first()[0] or 0) <= block_rows
         blocks = F.ceil(F.col("held") / F.lit(block_rows))
-        flown = (open_rows.join(held, open_rows["source"].eqNullSafe(held["of"])).drop("of")
+        flown = (_joined(open_rows, held)
                  .withColumn("block", F.pmod(F.col("spread"), blocks)).drop("held")
                  .groupBy("source", "block").applyInPandas(_flight(last), _with_block(rows)).drop("block").checkpoint())
         if last:
