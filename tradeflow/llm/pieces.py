@@ -22,15 +22,18 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.texts import map_batches, utf8
+from tradeflow.llm.texts import binary, map_batches, utf8
 from tradeflow.session import ensure_checkpoint_dir
 from tradeflow.sources.tables import read_table
 
@@ -39,6 +42,8 @@ SPACE = "▁"
 OWN_MARK = "\ud800"  # stands for the space mark where a text itself holds it; no text holds this
 # Runs that no piece reaches out of: letters, digits, or signs, each with the spaces before it.
 ATOM = re.compile(rf"{SPACE}*(?:[^\W\d_]+|(?:[^{SPACE}{OWN_MARK}\w\x00-\x1f]|_)+|\d+)|{SPACE}+|[\x00-\x1f]|.", re.S)
+SPACED_WORD = re.compile(rb"(?:^| )( *[^ ]+| *$)")
+BATCH = 2000  # texts encoded at once
 
 # The first entry is no substring; it keeps words without any piece in the lattice.
 _SUBSTRINGS = """concat(array(struct(0 as s, 0 as e, '' as piece)), flatten(transform(sequence(0, length(word) - 1), s ->
@@ -67,28 +72,46 @@ def segment(words: DataFrame, pieces: DataFrame, merges: bool = True, longest: i
     Characters that are no piece stay single; in a best path they cost more than any piece.
     """
     others = [c for c in words.columns if c != "word"]
+    # Other columns go with a word's first entry only.
     spans = (words.select(*words.columns, F.explode(F.expr(_SUBSTRINGS.format(most=longest))).alias("x"))
-             .select(*words.columns, "x.*"))
+             .select("word", *[F.when(F.col("x.e") == 0, F.col(c)).alias(c) for c in others], "x.*"))
     found = spans.join(F.broadcast(pieces), "piece", "left")
     if merges:
         edges = found.where("e = 0 or score is not null and e > s + 1").select(*words.columns, F.struct((-F.col("score")).alias("rank"), "s", "e").alias("edge"))
     else:
-        edges = (found.where("e > 0 and (score is not null or e = s + 1)")
+        edges = (found.where("score is not null or e <= s + 1")
                  .select(*words.columns, F.struct("e", "s", F.coalesce("score", F.lit(-1e6)).alias("score")).alias("edge")))
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"), *[F.first(c).alias(c) for c in others])
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"), *[F.first(c, ignorenulls=True).alias(c) for c in others])
     return lattice.withColumn("b", F.expr(_MERGE if merges else _BEST_PATH)).select(*words.columns, F.expr(_PARTS).alias("parts"))
 
 
-def marked(text: bytes) -> str:
-    """The text with a space before it and all spaces written as marks."""
-    return SPACE + text.decode().replace(SPACE, OWN_MARK).replace(" ", SPACE)
-
-
 def is_control(atom: str) -> bool:
     """Whether the atom has fixed pieces: control characters and a text's own space marks."""
     return atom < " " or atom == OWN_MARK
 
 
+def split_atoms(word: str) -> list[str]:
+    """The atoms of a word and the space before it, spaces written as marks."""
+    if word.isalpha():
+        return [SPACE + word]
+    return ATOM.findall(SPACE + word.replace(SPACE, OWN_MARK).replace(" ", SPACE))
+
+
+def as_strings(words: pa.Array) -> list[str]:
+    return words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of UTF-8 texts, cut at single spaces; further spaces stay before their word.
+
+    Null and empty texts have no words.
+    """
+    texts = pc.replace_with_mask(texts, pc.equal(pc.binary_length(texts), 0), pa.scalar(None, texts.type))
+    if pc.any(pc.or_(pc.starts_with(texts, " "), pc.match_substring(texts, "  "))).as_py():
+        return pa.array([text and SPACED_WORD.findall(text) for text in texts.to_pylist()], pa.list_(pa.binary()))
+    return pc.split_pattern(texts, " ")
+
+
 @dataclass
 class Vocabulary:
     """Pieces of a SentencePiece model file whose text is taken as it is."""
@@ -96,7 +119,8 @@ class Vocabulary:
     numbers: dict[str, int]
     scores: dict[str, float]
     bytes_at: int  # number of the piece for byte 0
-    frequent: dict[bytes, bytes] = field(default_factory=dict)  # words after one space -> packed numbers
+    frequent: pa.Array = field(default_factory=lambda: pa.array([], pa.binary()))  # words after one space
+    spelled: pa.Array = field(default_factory=lambda: pa.array([], pa.list_(pa.int32())))  # their piece numbers
 
     @classmethod
     def load(cls, path: str | None = None) -> Vocabulary:
@@ -108,66 +132,62 @@ class Vocabulary:
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(list(self.scores.items()), "piece string, score double")
 
-    def pack(self, parts: str) -> bytes:
+    def spell(self, parts: str) -> list[int]:
         """Piece numbers of ``parts``; a character that is no piece gives its UTF-8 bytes' pieces."""
         made: list[int] = []
         for part in parts.split("\n"):
             number = self.numbers.get(part)
             made += [number] if number is not None else [self.bytes_at + b for b in part.encode()]
-        return np.array(made, np.int32).tobytes()
+        return made
 
-    def control(self, character: str) -> bytes:
-        """Packed numbers of a control character, as its own piece or as its byte."""
+    def control(self, character: str) -> list[int]:
+        """Numbers of a control character, as its own piece or as its byte."""
         if character == OWN_MARK:
-            return np.array([self.bytes_at + b for b in SPACE.encode()], np.int32).tobytes()
-        return np.array([self.numbers.get(character, self.bytes_at + ord(character))], np.int32).tobytes()
-
-    def encode(self, text: bytes, atoms: dict[str, bytes], missing: set[str] | None = None) -> bytes:
-        """Packed piece numbers of a text; unsolved atoms are added to ``missing`` and left out."""
-        if not text:
-            return b""
-        words = text.split(b" ")
-        if b"" in words:  # several spaces in a row belong together
-            return self._atoms(marked(text), atoms, missing)
-        packed = list(map(self.frequent.get, words))
-        for i, known in enumerate(packed):
-            if known is None:
-                packed[i] = self._atoms(marked(words[i]), atoms, missing)
-        return b"".join(packed)
-
-    def _atoms(self, text: str, atoms: dict[str, bytes], missing: set[str] | None) -> bytes:
-        out = []
-        for atom in ATOM.findall(text):
-            known = atoms.get(atom)
-            if known is None:
-                if is_control(atom):
-                    known = atoms[atom] = self.control(atom)
-                elif missing is None:
-                    raise KeyError(atom)
-                else:
-                    missing.add(atom)
-                    continue
-            out.append(known)
-        return b"".join(out)
-
-    def decode(self, numbers: np.ndarray) -> bytes:
-        """The text that piece numbers stand for."""
-        return b"".join(map(self._spoken.__getitem__, numbers.tolist()))[1:]
-
-    @property
-    def _spoken(self) -> list[bytes]:
-        if "_table" not in self.__dict__:
-            table = [b""] * (max(max(self.numbers.values()), self.bytes_at + 255) + 1)
-            for piece, i in self.numbers.items():
-                table[i] = piece.replace(SPACE, " ").encode()
-            for byte in range(256):
-                table[self.bytes_at + byte] = bytes([byte])
-            self._table = table
-        return self._table
-
-
-def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 20_000, words: int = 200_000) -> dict[str, bytes]:
-    """Solve the most frequent words of about ``sample_docs`` documents; returns their atoms.
+            return [self.bytes_at + b for b in SPACE.encode()]
+        return [self.numbers.get(character, self.bytes_at + ord(character))]
+
+    def join_atoms(self, word: str, atoms: dict[str, list[int]]) -> list[int]:
+        """Piece numbers of a word all of whose atoms are solved."""
+        split = split_atoms(word)
+        if len(split) == 1 and split[0] in atoms:
+            return atoms[split[0]]
+        return [i for atom in split for i in (self.control(atom) if is_control(atom) else atoms[atom])]
+
+    def unknown_words(self, texts: pa.Array) -> tuple[list[int], list[str]]:
+        """Words of ``texts`` that are not frequent, each with the place of its text."""
+        words = split_words(texts)
+        unknown = pc.is_null(pc.index_in(words.values, self.frequent))
+        return pc.list_parent_indices(words).filter(unknown).to_numpy().tolist(), as_strings(words.values.filter(unknown))
+
+    def encode(self, texts: pa.Array, atoms: dict[str, list[int]]) -> pa.ListArray:
+        """Piece numbers of UTF-8 texts; ``atoms`` has all atoms of words that are not frequent."""
+        words = split_words(texts)
+        at = pc.index_in(words.values, self.frequent)
+        unknown = pc.is_null(at)
+        own = [self.join_atoms(word, atoms) for word in as_strings(words.values.filter(unknown))]
+        at = pc.replace_with_mask(at, unknown, pa.array(range(len(self.frequent), len(self.frequent) + len(own)), pa.int32()))
+        spelled = pa.concat_arrays([self.spelled, pa.array(own, self.spelled.type)]).take(at)
+        return pa.ListArray.from_arrays(spelled.offsets.take(words.offsets), spelled.values)
+
+    def decode(self, encoded: pa.ListArray) -> list[bytes]:
+        """The texts that lists of piece numbers stand for."""
+        spoken = self._spoken.take(encoded.values)
+        ends = np.frombuffer(spoken.buffers()[1], np.int64)[encoded.offsets.to_numpy()].tolist()
+        text = memoryview(spoken.buffers()[2] or b"")
+        return [bytes(text[start + 1:end]) for start, end in zip(ends, ends[1:])]  # without the space before the text
+
+    @cached_property
+    def _spoken(self) -> pa.Array:
+        table = [b""] * (max(max(self.numbers.values()), self.bytes_at + 255) + 1)
+        for piece, i in self.numbers.items():
+            table[i] = piece.replace(SPACE, " ").encode()
+        for byte in range(256):
+            table[self.bytes_at + byte] = bytes([byte])
+        return pa.array(table, pa.large_binary())
+
+
+def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 20_000, words: int = 200_000) -> None:
+    """Have ``vocabulary`` know the most frequent words of about ``sample_docs`` documents.
 
     Both bounds only decide what is looked up and what is joined, not the result.
     """
@@ -182,16 +202,14 @@ def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 2
 
     sample = map_batches(docs.where(draw < sample_docs / max(1, docs.count())), ["text"], count, "word binary, n long")
     top = (sample.where("length(word) > 0").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(words).select("word").toArrow().column(0).to_pylist())
-    split = {word: ATOM.findall(marked(word)) for word in top}
-    distinct = sorted({atom for parts in split.values() for atom in parts if not is_control(atom)})
+           .orderBy(F.desc("n"), "word").limit(words).select("word").toArrow().column(0).combine_chunks())
+    distinct = sorted({atom for word in as_strings(top) for atom in split_atoms(word) if not is_control(atom)})
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = spark.createDataFrame(pa.table({"word": pa.array(distinct, pa.string())})).repartition(slices, "word")
     solved = segment(table, vocabulary.table(spark)).toArrow()
-    atoms = {word.as_py(): vocabulary.pack(parts.as_py()) for word, parts in zip(solved.column("word"), solved.column("parts"))}
-    vocabulary.frequent = {word: b"".join(vocabulary.control(a) if is_control(a) else atoms[a] for a in parts)
-                           for word, parts in split.items()}
-    return atoms
+    atoms = {word.as_py(): vocabulary.spell(parts.as_py()) for word, parts in zip(solved.column("word"), solved.column("parts"))}
+    vocabulary.frequent = top
+    vocabulary.spelled = pa.array([vocabulary.join_atoms(word, atoms) for word in as_strings(top)], pa.list_(pa.int32()))
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
@@ -203,17 +221,16 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> D
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     vocabulary = vocabulary or Vocabulary.load()
-    atoms = learn_frequent(docs, vocabulary)
+    learn_frequent(docs, vocabulary)
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def find_rest(batch: pa.RecordBatch) -> Iterable[dict]:
-        known, held = dict(atoms), {}
-        for key, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-            missing: set[str] = set()
-            vocabulary.encode(text or b"", known, missing)
-            for atom in missing:
-                held.setdefault(atom, []).append(key or 0)
-        yield {"word": list(held), "keys": list(held.values())}
+        keys, held = batch.column(0).to_pylist(), {}
+        for place, word in zip(*vocabulary.unknown_words(binary(batch.column(1)))):
+            for atom in split_atoms(word):
+                if not is_control(atom):
+                    held.setdefault(atom, set()).add(keys[place] or 0)
+        yield {"word": list(held), "keys": list(map(list, held.values()))}
 
     def squeeze(batch: pa.RecordBatch) -> Iterable[dict]:
         zip_up = zstandard.ZstdCompressor(6).compress
@@ -222,17 +239,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> D
 
     def assemble(batch: pa.RecordBatch) -> Iterable[dict]:
         unzip = zstandard.ZstdDecompressor().decompress
-        packed, same = [], []
-        for text, solved in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            text = unzip(text) if text else b""
-            own = _Layered(atoms, {parts.replace("\n", ""): vocabulary.pack(parts) for parts in solved or ()})
-            packed.append(np.frombuffer(vocabulary.encode(text, own), np.int32))
-            same.append(vocabulary.decode(packed[-1]) == text)
-            if len(packed) == 1000:
-                yield _encoded(batch.column(0).slice(0, 1000), packed, same)
-                batch, packed, same = batch.slice(1000), [], []
-        if packed:
-            yield _encoded(batch.column(0), packed, same)
+        for i in range(0, batch.num_rows, BATCH):
+            doc_ids, zipped, solved = batch.slice(i, BATCH).columns
+            texts = [unzip(text) if text else b"" for text in zipped.to_pylist()]
+            atoms = {parts.replace("\n", ""): vocabulary.spell(parts) for parts in solved.flatten().to_pylist()}
+            ids = vocabulary.encode(pa.array(texts, pa.binary()), atoms)
+            yield {"doc_id": doc_ids, "ids": ids, "n_tokens": pc.list_value_length(ids),
+                   "round_trip": list(map(eq, vocabulary.decode(ids), texts))}
 
     # A word is here because it is rare in the sample, so its list of documents is short.
     rest = (map_batches(docs, ["doc_id", "text"], find_rest, "word string, keys array<long>").repartition(slices, "word")
@@ -245,23 +258,6 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> D
                        "doc_id long, ids array<int>, n_tokens long, round_trip boolean")
 
 
-class _Layered(dict):
-    """A document's own atoms over the shared ones."""
-
-    def __init__(self, shared: dict[str, bytes], own: dict[str, bytes]):
-        super().__init__(own)
-        self.shared = shared
-
-    def get(self, atom: str) -> bytes | None:
-        return self.shared.get(atom) or super().get(atom)
-
-
-def _encoded(doc_ids: pa.Array, packed: list[np.ndarray], same: list[bool]) -> dict:
-    sizes = [len(ids) for ids in packed]
-    lists = pa.ListArray.from_arrays(np.cumsum([0] + sizes).astype(np.int32), np.concatenate(packed))
-    return {"doc_id": doc_ids, "ids": lists, "n_tokens": sizes, "round_trip": same}
-
-
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as piece numbers."""
     return encode_documents(read_table(spark, data_dir, "documents"))

@@ -17,10 +17,14 @@ from pyspark.sql.types import StructType
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def binary(column: pa.Array) -> pa.Array:
+    """The column's texts as an array of UTF-8 bytes."""
+    return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary())
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The column's texts as UTF-8 bytes, nulls kept."""
-    wide = pa.types.is_large_string(column.type)
-    return column.cast(pa.large_binary() if wide else pa.binary()).to_pylist()
+    return binary(column).to_pylist()
 
 
 def map_batches(rows: DataFrame, columns: list[str],
