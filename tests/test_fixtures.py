@@ -137,3 +137,14 @@ def test_hot_copies_and_hot_invoice(spark, tmp_path):
     # Copies are dropped before the shuffle on (invoice, line); sums are partial before the shuffle on invoice.
     assert below[True] and all("partial_first" in child for child in below[True])
     assert any("partial_sum" in child for child in below[False])
+
+
+def test_idle_salespeople(spark, tmp_path):
+    people = [(1, "Sold in April", True), (2, "Sold in May", True), (3, "Never sold", True), (4, "Packs only", False)]
+    for name, extra, expected in [("named", [], [2, 3]), ("one_unnamed", [(4, 7, None, None, 4, D(2015, 4, 30))], [])]:
+        root = _tables(
+            spark, str(tmp_path / name),
+            people=(people, "person_id long, full_name string, is_salesperson boolean"),
+            invoices=([(1, 7, None, 1, 4, D(2015, 4, 1)), (2, 7, None, 2, 4, D(2015, 5, 1)),
+                       (3, 7, None, 2, 4, D(2015, 3, 31)), *extra], INVOICES))
+        assert sorted(r.person_id for r in sales.idle_salespeople(spark, root).collect()) == expected

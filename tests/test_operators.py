@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tradeflow.operators.changes import (DuplicateSourceKeyError, assign_new_keys, delete_rows, insert_rows,
                                          merge_upsert, replay, update_rows)
 from tradeflow.operators.constraints import ConstraintViolation, require_no_violations, violations
+from tradeflow.operators import hierarchy
 from tradeflow.operators.hierarchy import resolve_chains
 from tradeflow.operators.ordering import global_row_number, ntile_of
 from tradeflow.operators.predicates import less_equal_all, not_in
@@ -171,3 +172,19 @@ def test_resolve_chains_matches_brute_force(spark):
     edges = spark.createDataFrame(list(parents.items()), "node long, parent long")
     got = {r.node: (r.root, r.hops) for r in resolve_chains(edges).collect()}
     assert got == {n: _walk(parents, n) for n in parents}
+
+
+def test_resolved_nodes_leave_the_rounds(spark, monkeypatch):
+    moved = []
+    jump = hierarchy._jump
+
+    def counted(moving, state):
+        moved.append(moving.count())
+        return jump(moving, state)
+
+    monkeypatch.setattr(hierarchy, "_jump", counted)
+    parents = {i: i % 10 for i in range(200)} | {300: 301, 301: 300}
+    edges = spark.createDataFrame(list(parents.items()), "node long, parent long")
+    got = {r.node: (r.root, r.hops) for r in resolve_chains(edges).collect()}
+    assert got == {n: _walk(parents, n) for n in parents}
+    assert moved and max(moved) == 2  # the cycle's two nodes; all others start beside their root

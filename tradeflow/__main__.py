@@ -58,9 +58,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.list or not args.report:
         print("\n".join(_reports()))
         return
-    from tradeflow.session import build_session
+    from tradeflow.session import build_session, size_for_input
 
     spark = build_session(args.master)
+    size_for_input(spark, args.data_dir)
     params = dict(p.split("=", 1) for p in args.param)
     df = _resolve(args.report)(spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
     if args.output:

@@ -23,22 +23,28 @@ from pyspark.sql import functions as F
 from tradeflow.session import ensure_checkpoint_dir
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    """One doubling round over ``node, ptr, dist, ptr_end``."""
+def _jump(moving: DataFrame, state: DataFrame) -> DataFrame:
+    """One doubling round for the ``moving`` part of ``node, ptr, dist, ptr_end``."""
     target = state.select(F.col("node").alias("_t"), F.col("ptr").alias("_tp"), F.col("dist").alias("_td"),
                           F.col("ptr_end").alias("_te"))
-    return (state.join(target, F.col("ptr") == F.col("_t"))
+    return (moving.join(target, F.col("ptr") == F.col("_t"))
             .select("node", F.col("_tp").alias("ptr"), (F.col("dist") + F.col("_td")).alias("dist"),
                     F.col("_te").alias("ptr_end")))
 
 
 def _double_until(state: DataFrame, limit: int, rounds: int) -> DataFrame:
-    """Jump until every pointer rests on an end node or has walked more than ``limit`` steps."""
+    """Jump until every pointer rests on an end node or has walked more than ``limit`` steps.
+
+    Nodes that are there are set aside: later rounds look them up but no longer move them.
+    """
+    is_settled = F.col("ptr_end") | (F.col("dist") > limit)
+    settled, moving = state.where(is_settled), state.where(~is_settled)
     for _ in range(rounds):
-        if state.where(~F.col("ptr_end") & (F.col("dist") <= limit)).limit(1).count() == 0:
+        if moving.isEmpty():
             break
-        state = _jump(state).checkpoint(eager=True)
-    return state
+        moved = _jump(moving, settled.unionByName(moving)).checkpoint(eager=True)
+        settled, moving = settled.unionByName(moved.where(is_settled)), moved.where(~is_settled)
+    return settled.unionByName(moving)
 
 
 def _start(step: DataFrame, ends: DataFrame) -> DataFrame:
@@ -46,7 +52,8 @@ def _start(step: DataFrame, ends: DataFrame) -> DataFrame:
     flagged = ends.select(F.col("node").alias("_e"), F.lit(True).alias("_is_end"))
     return (step.join(flagged, F.col("ptr") == F.col("_e"), "left")
             .select("node", "ptr", F.when(F.col("ptr") == F.col("node"), 0).otherwise(1).alias("dist"),
-                    F.coalesce("_is_end", F.lit(False)).alias("ptr_end")))
+                    F.coalesce("_is_end", F.lit(False)).alias("ptr_end"))
+            .checkpoint(eager=True))
 
 
 def resolve_chains(edges: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def _settle(length, special) -> tuple[int, bool]:
 def _write_once(spark: SparkSession, df: DataFrame, job: str, output: str | None) -> DataFrame:
     """Write the passwords into a new owner-only folder and read them back from there."""
     folder = output or new_output_path(spark, job)
-    make_private_dir(folder)
+    make_private_dir(spark, folder)
     df.write.mode("errorifexists").parquet(f"{folder}/passwords")
     return spark.read.parquet(f"{folder}/passwords")
 

@@ -13,8 +13,8 @@ failure replaces exactly what the first attempt wrote:
   the batch id with the version, so a replayed batch is skipped.
 
 No watermark drops late data: lines may arrive a year after their invoice.  The state held
-is one entry per distinct line or transaction id (for deduplication) and one per group, so
-production runs should use the RocksDB state store (``ROCKSDB_STATE``).
+is one entry per distinct line or transaction id (for deduplication) and one per group;
+``tradeflow.session`` keeps it in RocksDB, which spills to disk.
 """
 
 from __future__ import annotations
@@ -36,11 +36,6 @@ from tradeflow.sources import catalog_xml
 from tradeflow.sources.snapshots import SnapshotStore
 from tradeflow.sources.tables import stream_path, table_path
 
-ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
 INVOICE_LINES_SCHEMA = StructType([
     StructField("invoice_line_id", LongType()), StructField("invoice_id", LongType()),
     StructField("stock_item_id", LongType()), StructField("description", StringType()),
