@@ -214,3 +214,8 @@ def test_xml_upsert_matches_brute_force(spark, data_dir, tmp_path):
             assert row.stock_item_id > top
     new_ids = [r.stock_item_id for k, r in merged.items() if k not in stock]
     assert len(set(new_ids)) == len(new_ids)
+    fed = lambda row: tuple(row[c] for c in catalog_xml.FED_COLUMNS)
+    changes = {r.stock_item_id: r for r in spark.read.parquet(str(tmp_path / "u" / "changes")).collect()}
+    assert {i for i, r in changes.items() if r.action == "insert"} == set(new_ids)
+    assert ({i: (fed(r.before), fed(r.after)) for i, r in changes.items() if r.action == "update"}
+            == {row.stock_item_id: (fed(stock[k]), fed(row)) for k, row in merged.items() if k in stock and fed(stock[k]) != fed(row)})

@@ -30,7 +30,7 @@ from tradeflow.functions.dates import month_of, year_of
 from tradeflow.functions.money import TOTAL, line_value, money_sum
 from tradeflow.functions.text import name_key
 from tradeflow.operators.changes import assign_new_keys
-from tradeflow.plans.catalog import NAME_KEY, shred_feed
+from tradeflow.plans.catalog import NAME_KEY, changed_items, shred_feed
 from tradeflow.session import ensure_checkpoint_dir, new_output_path
 from tradeflow.sources import catalog_xml
 from tradeflow.sources.snapshots import SnapshotStore
@@ -224,17 +224,7 @@ def _merge_feed_batch(store: SnapshotStore, quarantine: str, batch: DataFrame, b
                               for c in current.columns])
     new_table = updated.select(*current.columns).unionByName(inserted).checkpoint(eager=True)
     mark = new_table.agg(F.max("stock_item_id")).first()[0]
-    store.write(new_table, mark, batch_id, _changed_items(current, new_table))
-
-
-def _changed_items(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``action, stock_item_id, before, after`` for items that are new or have other fed values."""
-    columns = ["stock_item_name", *catalog_xml.FED_COLUMNS]
-    old = before.select("stock_item_id", F.struct(*columns).alias("before"))
-    new = after.select("stock_item_id", F.struct(*columns).alias("after"))
-    return (new.join(old, "stock_item_id", "left").where(~F.col("after").eqNullSafe(F.col("before")))
-            .select(F.when(F.col("before").isNull(), "insert").otherwise("update").alias("action"),
-                    "stock_item_id", "before", "after"))
+    store.write(new_table, mark, batch_id, changed_items(current, new_table))
 
 
 def stream_catalog_upsert(spark: SparkSession, source: str, stock_items: DataFrame, output: str,
