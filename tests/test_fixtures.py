@@ -148,3 +148,11 @@ def test_idle_salespeople(spark, tmp_path):
             invoices=([(1, 7, None, 1, 4, D(2015, 4, 1)), (2, 7, None, 2, 4, D(2015, 5, 1)),
                        (3, 7, None, 2, 4, D(2015, 3, 31)), *extra], INVOICES))
         assert sorted(r.person_id for r in sales.idle_salespeople(spark, root).collect()) == expected
+
+
+def test_calendar_reports_without_invoices(spark, tmp_path):
+    root = _tables(spark, str(tmp_path), invoices=([], INVOICES), invoice_lines=([], LINES),
+                   customers=([(2, "Corner Shop (Milltown, XX)")], CUSTOMERS),
+                   stock_items=([(1, "Mug")], "stock_item_id long, stock_item_name string"))
+    for report in (sales.purchases_pivot, sales.purchases_by_month_and_customer, sales.slow_items_zero_filled):
+        assert report(spark, root).collect() == []

@@ -118,6 +118,8 @@ def test_pivots_count_every_label(spark, data_dir):
         for lab, n in r.counts.items():
             assert n == expected.get((r.month_start, lab), 0)
         assert r.invoice_month == r.month_start.strftime("%d.%m.%Y")
+    long_form = sales.purchases_by_month_and_customer(spark, data_dir).collect()
+    assert sorted(map(tuple, long_form)) == sorted((r.month_start, lab, n) for r in rows for lab, n in r.counts.items())
 
 
 def test_purchases_pivot_uses_bracket_labels(spark, data_dir):

@@ -22,7 +22,7 @@ from tradeflow.functions.text import bracket_label, name_key
 from tradeflow.operators.dedupe import distinct_children
 from tradeflow.operators.ordering import global_row_number
 from tradeflow.operators.predicates import not_in
-from tradeflow.operators.reshape import count_crosstab
+from tradeflow.operators.reshape import count_crosstab, zero_filled_cells
 from tradeflow.session import new_output_path
 from tradeflow.sources.tables import Tables
 
@@ -229,11 +229,6 @@ GROUP BY 1, 2 HAVING SUM(l.unit_price * l.quantity) > 10000
 """
 
 
-def invoice_years(t: Tables) -> list[int]:
-    """Calendar years holding an invoice (bounded by the calendar)."""
-    return sorted(r["year"] for r in t.invoices.select(year_of("invoice_date").alias("year")).distinct().collect())
-
-
 def month_spine(invoices: DataFrame) -> DataFrame:
     """Every (year, month) of the calendar years holding an invoice, generated in Spark."""
     years = invoices.select(year_of("invoice_date").alias("year")).distinct()
@@ -304,14 +299,13 @@ FROM g LEFT JOIN stock_items s ON s.stock_item_id = g.stock_item_id WHERE g.quan
 def slow_items_zero_filled(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Every (year, month, stock item) cell of the invoiced years whose units are under ``limit``.
 
-    The grid is generated next to each stock item (the year list is a calendar-sized
-    array), then the sold cells are joined on the full cell key.
+    The grid is generated next to each stock item (the months are a calendar-sized array
+    from a scalar subquery), then the sold cells are joined on the full cell key.
     """
     t = Tables(spark, data_dir)
-    years = invoice_years(t)
-    months = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(m).alias("month"))
-                       for y in years for m in range(1, 13)])
-    grid = (t.stock_items.select("stock_item_id", "stock_item_name", F.explode(months).alias("_ym"))
+    months = month_spine(t.invoices).agg(F.collect_list(F.struct("year", "month"))).scalar()
+    grid = (t.stock_items.select("stock_item_id", "stock_item_name", months.alias("_months"))
+            .select("stock_item_id", "stock_item_name", F.explode("_months").alias("_ym"))
             .select("_ym.year", "_ym.month", "stock_item_id", "stock_item_name"))
     cells = _item_month_cells(t)
     return (grid.join(cells, ["year", "month", "stock_item_id"], "left")
@@ -612,13 +606,17 @@ def approx_invoice_total_percentiles(spark: SparkSession, data_dir: str, accurac
 
 # --------------------------------------------------------------------------- cross-tabs
 
-def _monthly_crosstab(invoices: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
-    """Invoice counts per month and label; ``labelled`` maps customer_id -> label."""
+def _monthly_cells(invoices: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Counted cells ``month_start, label, _n``; ``labelled`` maps customer_id -> label."""
     per_customer = (invoices.groupBy(month_start("invoice_date").alias("month_start"), "customer_id")
                     .agg(F.count(F.lit(1)).alias("_n")))
-    cells = (per_customer.join(labelled, "customer_id")
-             .groupBy("month_start", "label").agg(F.sum("_n").alias("_n")))
-    crosstab = count_crosstab(cells, ["month_start"], labels)
+    return (per_customer.join(labelled, "customer_id")
+            .groupBy("month_start", "label").agg(F.sum("_n").alias("_n")))
+
+
+def _monthly_crosstab(invoices: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Invoice counts per month, with all labels of a month in one map."""
+    crosstab = count_crosstab(_monthly_cells(invoices, labelled), ["month_start"], labelled)
     return crosstab.select("month_start", dotted_date("month_start").alias("invoice_month"), "counts")
 
 
@@ -629,11 +627,22 @@ def purchases_pivot(spark: SparkSession, data_dir: str, customer_ids=(2, 3, 4, 5
               .select("customer_id", bracket_label("customer_name").alias("label"))
               .where(F.col("label").isNotNull()))
     invoices = t.invoices.where(F.col("customer_id").isin(list(customer_ids)))
-    return _monthly_crosstab(invoices, chosen, chosen)
+    return _monthly_crosstab(invoices, chosen)
 
 
 def purchases_pivot_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly invoice counts for every customer label (name ignoring case and trailing spaces)."""
     t = Tables(spark, data_dir)
     labelled = t.customers.select("customer_id", name_key("customer_name").alias("label"))
-    return _monthly_crosstab(t.invoices, labelled, labelled)
+    return _monthly_crosstab(t.invoices, labelled)
+
+
+def purchases_by_month_and_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly invoice counts for every customer label, one row per month and label.
+
+    The same counts as ``purchases_pivot_all``, in rows of a fixed size however many customers there are.
+    """
+    t = Tables(spark, data_dir)
+    labelled = t.customers.select("customer_id", name_key("customer_name").alias("label"))
+    cells = zero_filled_cells(_monthly_cells(t.invoices, labelled), ["month_start"], labelled)
+    return cells.select("month_start", "label", F.col("_n").alias("invoices"))
