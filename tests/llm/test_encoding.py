@@ -30,6 +30,18 @@ def test_pieces_equal_the_vocabularys_encoder(spark):
         assert found[i].round_trip and found[i].n_tokens == len(found[i].ids)
 
 
+def test_pieces_with_spaces_anywhere(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(["a", "the", "\u00e9", " ", "  ", ",", "7", "\n", "\u2581"], [4, 4, 2, 6, 2, 1, 1, 1, 0.3], k=rng.randint(0, 12)))
+             for _ in range(2500)]  # more than are encoded at once
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    found = {r.doc_id: r for r in pieces.encode_documents(docs).collect()}
+    assert all(r.round_trip for r in found.values())
+    # The vocabulary's own encoder takes a space mark in a text for a space.
+    assert [t for i, t in enumerate(texts) if "\u2581" not in t and found[i].ids != model.encode(t)] == []
+
+
 def test_pieces_with_odd_rows(odd_documents, no_documents):
     found = pieces.encode_documents(odd_documents).collect()
     assert len(found) == odd_documents.count()
