@@ -5,6 +5,8 @@ The random field tags each word as the beginning of a secret, inside or outside
 the word's shape, the words around it and features of the whole text.  It is trained on what
 the patterns find in a bounded sample, and so learns what secrets and their surroundings
 look like; what it tags beyond the patterns is added under the kind ``tagged``.
+Words that look like keys but match no pattern may be secrets of another format: they train it
+neither way.
 """
 
 from __future__ import annotations
@@ -36,7 +38,11 @@ _EDGES = b"\"'`,;:.()[]{}<>!?*$%&#|"
 
 _SIGNS = (b"=", b":", b"{", b"=>")  # how much a text looks like code or settings
 
+# Letters and digits in turn, as in random keys; addresses, dates and version numbers have signs between.
+_KEY = re.compile(rb"(?=.{12}).*[0-9][A-Za-z]+[0-9]", re.S)
+
 OUTSIDE, BEGIN, INSIDE = range(3)
+UNKNOWN = -1  # in training: any of the tags
 SHAPES, WORDS, FILES, LOOKS = 1536, 2048, 16, 4
 NOTHING = 0  # word and shape number beyond a text's ends
 Span = tuple[int, int, int]  # start and end in code points, kind's place in KINDS
@@ -99,27 +105,26 @@ class SecretTagger:
         return sum(table[features[..., i]] for i, table in enumerate(self.tables))
 
     def train(self, features: np.ndarray, tags: np.ndarray, steps: int = 150, rate: float = 0.1, decay: float = 1e-3) -> None:
-        """Raise the likelihood of ``tags`` (sequences, words) by Adam on exact gradients."""
-        n, length = tags.shape
+        """Raise the likelihood of ``tags`` (sequences, words) by Adam on exact gradients.
+
+        Where a tag is ``UNKNOWN``, the likelihood is summed over all tags.
+        """
+        n = len(tags)
+        given = np.eye(3)[tags]
+        pairs = np.einsum("nti,ntj->ij", given[:, :-1], given[:, 1:])
+        vague = np.nonzero((tags == UNKNOWN).any(axis=1))[0]
+        barred = (tags[vague, :, None] != UNKNOWN) & (given[vague] == 0)
+        pairs -= np.einsum("nti,ntj->ij", given[vague, :-1], given[vague, 1:])
         weights = [*self.tables, self.moves]
         mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-        rows = np.arange(n)
         for step in range(1, steps + 1):
             scores = self.emissions(features)
-            ahead, behind = np.zeros((length, n, 3)), np.zeros((length, n, 3))
-            ahead[0] = scores[:, 0]
-            for t in range(1, length):
-                ahead[t] = scores[:, t] + _log_sum(ahead[t - 1][:, :, None] + self.moves, 1)
-            for t in range(length - 2, -1, -1):
-                behind[t] = _log_sum(self.moves + (scores[:, t + 1] + behind[t + 1])[:, None, :], 2)
-            whole = _log_sum(ahead[-1], 1)
-            off = np.exp(ahead + behind - whole[:, None]).transpose(1, 0, 2)
-            moves = np.zeros((3, 3))
-            for t in range(1, length):
-                pair = ahead[t - 1][:, :, None] + self.moves + (scores[:, t] + behind[t])[:, None, :] - whole[:, None, None]
-                moves += np.exp(pair).sum(axis=0)
-                np.add.at(moves, (tags[:, t - 1], tags[:, t]), -1)
-            off[rows[:, None], np.arange(length), tags] -= 1
+            off, moves = self._expected(scores)
+            moves -= pairs
+            if len(vague):
+                given[vague], met = self._expected(np.where(barred, -np.inf, scores[vague]))
+                moves -= met
+            off -= given
             slopes = [np.stack([np.bincount(features[..., i].ravel(), off[..., tag].ravel(), len(table)) for tag in range(3)], axis=1)
                       for i, table in enumerate(self.tables)]
             for w, g, m, s in zip(weights, [*slopes, moves], mean, square):
@@ -128,6 +133,22 @@ class SecretTagger:
                 s += 0.01 * (g * g - s)
                 w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
 
+    def _expected(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's chances of the tags, and how often each tag is expected to follow each."""
+        n, length, _ = scores.shape
+        ahead, behind = np.zeros((length, n, 3)), np.zeros((length, n, 3))
+        ahead[0] = scores[:, 0]
+        for t in range(1, length):
+            ahead[t] = scores[:, t] + _log_sum(ahead[t - 1][:, :, None] + self.moves, 1)
+        for t in range(length - 2, -1, -1):
+            behind[t] = _log_sum(self.moves + (scores[:, t + 1] + behind[t + 1])[:, None, :], 2)
+        whole = _log_sum(ahead[-1], 1)
+        moves = np.zeros((3, 3))
+        for t in range(1, length):
+            pair = ahead[t - 1][:, :, None] + self.moves + (scores[:, t] + behind[t])[:, None, :] - whole[:, None, None]
+            moves += np.exp(pair).sum(axis=0)
+        return np.exp(ahead + behind - whole[:, None]).transpose(1, 0, 2), moves
+
     def decode(self, features: np.ndarray) -> np.ndarray:
         """The best tag sequence (Viterbi), computed only where it can leave ``OUTSIDE``.
 
@@ -177,7 +198,8 @@ def fit_tagger(docs: DataFrame, sample_docs: int = 6000, around: int = 12) -> Se
     """Train on spans of words from about ``sample_docs`` documents, picked by a hash of their id.
 
     Each secret that the patterns find there gives the ``2 * around`` words about it, every
-    fourth document one more stretch, and those about words that look like keys but are none.  Returns None if the sample has no secret.
+fourth document one more stretch, and those about words with many digits that are no keys.
+    Returns None if the sample has no secret.
     """
     total = docs.count()
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -190,6 +212,7 @@ def fit_tagger(docs: DataFrame, sample_docs: int = 6000, around: int = 12) -> Se
             if len(words) < length:
                 continue
             tags = _tags_of(raw.decode("utf-8"), len(words), pattern_spans(raw)[1])
+            tags[[i for i in np.nonzero(tags == OUTSIDE)[0].tolist() if _KEY.match(words[i])]] = UNKNOWN
             features = text_features(words, known)
             alike = np.nonzero((features[:, 1] > 1) & (tags == OUTSIDE))[0]
             centres = np.concatenate([np.nonzero(tags == BEGIN)[0][:20], alike[:3]])
@@ -206,7 +229,7 @@ def fit_tagger(docs: DataFrame, sample_docs: int = 6000, around: int = 12) -> Se
     if not sample:
         return None
     tags = np.stack([np.frombuffer(bytes(row["tags"]), np.int8) for row in sample]).astype(np.int64)
-    if not tags.any():
+    if not (tags > OUTSIDE).any():
         return None
     features = np.stack([np.frombuffer(bytes(row["features"]), np.int32).reshape(length, -1) for row in sample])
     tagger = SecretTagger()
@@ -220,7 +243,7 @@ def _blurred(features: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.nda
     Without these a tagger leans on the few names and lengths that its sample happens to hold.
     """
     rng = np.random.default_rng(0)
-    held = np.repeat(np.nonzero(tags.any(axis=1))[0], 8)
+    held = np.repeat(np.nonzero((tags > OUTSIDE).any(axis=1))[0], 8)
     copies = features[held]
     for column, size in ((0, SHAPES), (2, WORDS), (3, WORDS), (4, WORDS)):
         other = rng.integers(size, size=copies.shape[:2])
