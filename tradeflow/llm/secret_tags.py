@@ -251,23 +251,44 @@ def _blurred(features: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([features, copies]), np.concatenate([tags, tags[held]])
 
 
+def _rest_of_word(text: str, start: int, end: int, met: list[tuple[Span, tuple[int, int]]]) -> list[Span]:
+    """The parts of a tagged word that the patterns' spans in it leave.
+
+    A name before the value and what follows a closing quote are no part of the secret, and
+    neither are signs alone.
+    """
+    (first, _, kind), _ = met[0]
+    at = first if kind == 0 else max(start, *(text.rfind(sign, start, first) + 1 for sign in "\"'=:"))
+    opened, closed = max((value for _, value in met), key=lambda value: value[1])
+    if text[opened - 1:opened] in ("'", '"') and (quote := text.find(text[opened - 1], closed, end)) >= 0:
+        end = quote
+    rest = []
+    for (a, b, _), _ in [*met, ((end, end, 0), None)]:
+        if any(map(str.isalnum, text[at:a])):
+            rest.append((at, a, 3))
+        at = max(at, b)
+    return rest
+
+
 def find_secrets(raw: bytes | None, tagger: SecretTagger | None, known: _WordFeatures | None = None) -> list[Span]:
     """All secrets of a UTF-8 text by place, then kind: the patterns' and what is tagged beside them."""
     if not raw or not (words := raw.split()):
         return []
-    spans, _ = pattern_spans(raw)
+    spans, values = pattern_spans(raw)
     if tagger is None:
         return spans
     tags = tagger.decode(text_features(words, _WordFeatures() if known is None else known))
     tagged = np.nonzero(tags)[0]
     if len(tagged):
-        places = [m.span() for m in _WORD.finditer(raw.decode("utf-8"))]
+        text = raw.decode("utf-8")
+        places = [m.span() for m in _WORD.finditer(text)]
         added: list[Span] = []
         for i in tagged.tolist():
             start, end = places[i]
-            if any(a < end and b > start for a, b, _ in spans):
-                continue
-            if tags[i] == INSIDE and added and tags[i - 1] and added[-1][1] == places[i - 1][1]:
+            met = [(span, value) for span, value in zip(spans, values) if span[0] < end and span[1] > start]
+            if met:
+                added += _rest_of_word(text, start, end, met)
+            elif tags[i] == INSIDE and added and tags[i - 1] and added[-1][1] == places[i - 1][1]:
                 added[-1] = (added[-1][0], end, 3)
             else:
                 added.append((start, end, 3))
@@ -297,12 +318,12 @@ def scan_documents(docs: DataFrame, tagger: SecretTagger | None) -> DataFrame:
 
 
 def masked(raw: bytes | None, spans: list[Span]) -> str | None:
-    """The text with every secret, overlapping ones together, replaced by ``MASK``."""
+    """The text with every secret, overlapping and touching ones together, replaced by ``MASK``."""
     if raw is None:
         return None
     text, parts, at = raw.decode("utf-8"), [], 0
     for start, end, _ in spans:
-        if start >= at:
+        if start > at or not parts:
             parts += [text[at:start], MASK]
         at = max(at, end)
     return "".join(parts) + text[at:]
