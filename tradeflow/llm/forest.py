@@ -3,7 +3,8 @@
 Each document is described by what simple text rules measure: its words, symbols, repeated
 lines and phrases, capitals, punctuation.  Isolation trees split a small random sample of
 documents at random until each stands alone; documents that random splits isolate after few
-steps are anomalous.  Labelled rows say from which score on a document counts as bad.
+steps are anomalous.  Labelled rows say which statistics tell bad documents from good ones, and
+from which score on a document counts as bad.
 """
 
 from __future__ import annotations
@@ -32,9 +33,8 @@ _PUNCTUATION = b"!?;:()[]{}\"'/\\@=_+-"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SHARES = ("symbol_share", "dup_line_share", "repeat_share", "capital_share", "digit_share", "punctuation_share",
           "word_length")
-# What the trees split on.  Shares go in as logarithms, since the step from none to a few
-# per cent matters more than the next one.
-_LOGGED = ("symbol_share", "repeat_share", "capital_share", "punctuation_share")
+# What the trees split on if no labelled rows can tell.
+_USUAL = ("symbol_share", "repeat_share", "capital_share", "punctuation_share", "word_length")
 STATISTICS = ", ".join([f"{c} long" for c in COUNTS] + [f"{s} double" for s in SHARES])
 
 
@@ -130,15 +130,45 @@ def _mean_path(n: int) -> float:
     return 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else float(n == 2)
 
 
-def _features(columns: dict[str, np.ndarray]) -> np.ndarray:
-    return np.stack([np.log(0.02 + columns[name]) for name in _LOGGED] + [columns["word_length"]], axis=1)
+def _features(columns: dict[str, np.ndarray], names: tuple[str, ...]) -> np.ndarray:
+    """The named statistics as the trees split them.
+
+    Shares go in as logarithms, since the step from none to a few per cent matters more than
+    the next one.
+    """
+    return np.stack([columns[name] if name == "word_length" else np.log(0.02 + columns[name]) for name in names], axis=1)
+
+
+def choose_statistics(columns: dict[str, np.ndarray], good: np.ndarray, grown: np.ndarray, max_good_rejected: float,
+                      at_most: int = 4000, trees: int = 50) -> tuple[str, ...]:
+    """The statistics with which a forest rejects most bad rows at the same limit for good ones.
+
+    Starts from all and leaves out one after the other, as long as that rejects more.  A
+    forest is grown on the rows ``grown`` and tried on ``at_most`` rows of each kind.
+    """
+    tried = [rows[::-(-len(rows) // at_most)] for rows in (np.nonzero(good)[0], np.nonzero(~good)[0])]
+
+    def rejected(names: tuple[str, ...]) -> int:
+        rows = _features(columns, names)
+        forest = IsolationForest(rows[grown], trees)
+        usual, bad = (forest.score(rows[part]) for part in tried)
+        return int((bad > np.sort(usual)[-1 - int(max_good_rejected * len(usual))]).sum())
+
+    names, most = SHARES, rejected(SHARES)
+    while len(names) > 1:
+        found, fewer = max(((rejected(rest), rest) for rest in (tuple(n for n in names if n != out) for out in names)), key=lambda x: x[0])
+        if found <= most:
+            break
+        names, most = fewer, found
+    return names
 
 
 @dataclass
 class QualityModel:
-    """A forest and the anomaly score from which a document is rejected."""
+    """A forest, the statistics it splits on and the anomaly score from which a document is rejected."""
 
     forest: IsolationForest
+    statistics: tuple[str, ...]
     threshold: float
 
     def verdicts(self, stats: DataFrame) -> DataFrame:
@@ -147,7 +177,7 @@ class QualityModel:
             if not batch.num_rows:
                 return
             columns = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in (*COUNTS, *SHARES)}
-            anomaly = self.forest.score(_features(columns))
+            anomaly = self.forest.score(_features(columns, self.statistics))
             failed = base_failed(columns["n_words"], columns["n_repeat_words"])
             yield {"doc_id": batch.column("doc_id"), **{name: columns[name] for name in COUNTS},
                    "base_failed": failed, "kept": ~failed & (anomaly < self.threshold), "anomaly": anomaly}
@@ -168,7 +198,8 @@ def fit_quality_model(stats: DataFrame, labels: DataFrame, sample_rows: int = 20
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  The trees see at most about
     ``sample_rows`` good rows, picked by a hash of their id, and so many bad ones that these
-    stay rare (``bad_share``), as isolation needs.  The threshold is the lowest that rejects at
+    stay rare (``bad_share``), as isolation needs.  What they split on is chosen with up to
+    ``sample_rows`` bad rows.  The threshold is the lowest that rejects at
     most ``max_good_rejected`` of all good rows; it is counted over every labelled row that
     passes the fixed rule.  Without labelled good rows the forest is grown on all rows and
     only the fixed rule rejects.
@@ -182,20 +213,25 @@ def fit_quality_model(stats: DataFrame, labels: DataFrame, sample_rows: int = 20
     if not calibrated:
         rated, counts = passed.withColumn("good", F.lit(True)), {True: max(1, passed.count())}
     wanted = min(sample_rows, counts[True])
-    chance = F.when(F.col("good"), F.lit(wanted / counts[True])).otherwise(F.lit(wanted * bad_share / max(1, counts.get(False, 0))))
+    bad = max(1, counts.get(False, 0))
+    chance = F.when(F.col("good"), F.lit(wanted / counts[True])).otherwise(F.lit(sample_rows / bad))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rated.where(draw < chance).orderBy("doc_id", *COUNTS).select(*SHARES).toPandas()
-    rows = _features({name: sample[name].to_numpy() for name in SHARES})
-    forest = IsolationForest(rows if len(rows) else np.zeros((1, len(_LOGGED) + 1)))
+    sample = (rated.where(draw < chance).orderBy("doc_id", *COUNTS)
+              .select("good", (F.col("good") | (draw < F.lit(wanted * bad_share / bad))).alias("grown"), *SHARES).toPandas())
+    columns = {name: sample[name].to_numpy() for name in SHARES}
+    good_rows, grown = sample["good"].to_numpy(bool), sample["grown"].to_numpy(bool)
+    statistics = choose_statistics(columns, good_rows, grown, max_good_rejected) if good_rows.any() and not good_rows.all() else _USUAL
+    rows = _features(columns, statistics)[grown]
+    forest = IsolationForest(rows if len(rows) else np.zeros((1, len(statistics))))
     if not calibrated:
-        return QualityModel(forest, np.inf)
-    scored = QualityModel(forest, np.inf).verdicts(rated.where("good"))
+        return QualityModel(forest, statistics, np.inf)
+    scored = QualityModel(forest, statistics, np.inf).verdicts(rated.where("good"))
     steps = 1000
     seen = dict(scored.groupBy(F.floor(F.col("anomaly") * steps).alias("step")).count().collect())
     allowed, step = max_good_rejected * counts[True], steps + 1
     while step > 0 and (allowed := allowed - seen.get(step - 1, 0)) >= 0:
         step -= 1
-    return QualityModel(forest, step / steps)
+    return QualityModel(forest, statistics, step / steps)
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
