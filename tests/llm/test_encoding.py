@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.conftest import sentence
 from tradeflow.llm import chat, pieces
+from tradeflow.session import ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,18 @@ def test_pieces_with_spaces_anywhere(spark):
     assert [t for i, t in enumerate(texts) if "\u2581" not in t and found[i].ids != model.encode(t)] == []
 
 
+def test_frequent_parts_of_rare_words_gather_no_documents(spark):
+    # Every word is rare, but all share their first part and the comma.
+    docs = spark.createDataFrame([(i, f"zzuser,{chr(97 + i % 26) * (2 + i // 26)}") for i in range(300)], "doc_id long, text string")
+    vocabulary = pieces.Vocabulary.load()
+    ensure_checkpoint_dir(spark)
+    pieces.learn_frequent(docs, vocabulary, words=5, atoms=10)
+    rare = {r.word: r.keys for r in pieces.rare_atoms(docs.coalesce(1), vocabulary).collect()}
+    assert len(rare) > 250 and max(map(len, rare.values())) == 1
+    found = pieces.encode_documents(docs, pieces.Vocabulary.load()).collect()
+    assert len(found) == 300 and all(r.round_trip for r in found)
+
+
 def test_pieces_with_odd_rows(odd_documents, no_documents):
     found = pieces.encode_documents(odd_documents).collect()
     assert len(found) == odd_documents.count()

@@ -11,8 +11,9 @@ lattice is wanted (Viterbi).  Byte-pair vocabularies rank merges instead, and a
 means nothing; there the fold replays the merges in the order of their ranks, which gives the
 pieces that the vocabulary's own encoder gives.
 
-Words that are frequent in a sample are looked up where texts are read.  All others are
-gathered from the documents, solved in the same way and sent back to them.
+Words that are frequent in a sample are looked up where texts are read, and so are the frequent
+parts of other words, such as a comma.  All others are gathered from the documents, solved in
+the same way and sent back to them.
 """
 
 from __future__ import annotations
@@ -121,6 +122,7 @@ class Vocabulary:
     bytes_at: int  # number of the piece for byte 0
     frequent: pa.Array = field(default_factory=lambda: pa.array([], pa.binary()))  # words after one space
     spelled: pa.Array = field(default_factory=lambda: pa.array([], pa.list_(pa.int32())))  # their piece numbers
+    atoms: dict[str, list[int]] = field(default_factory=dict)  # piece numbers of frequent atoms
 
     @classmethod
     def load(cls, path: str | None = None) -> Vocabulary:
@@ -147,11 +149,11 @@ class Vocabulary:
         return [self.numbers.get(character, self.bytes_at + ord(character))]
 
     def join_atoms(self, word: str, atoms: dict[str, list[int]]) -> list[int]:
-        """Piece numbers of a word all of whose atoms are solved."""
+        """Piece numbers of a word whose atoms are frequent or in ``atoms``."""
         split = split_atoms(word)
         if len(split) == 1 and split[0] in atoms:
             return atoms[split[0]]
-        return [i for atom in split for i in (self.control(atom) if is_control(atom) else atoms[atom])]
+        return [i for atom in split for i in (self.control(atom) if is_control(atom) else self.atoms.get(atom) or atoms[atom])]
 
     def unknown_words(self, texts: pa.Array) -> tuple[list[int], list[str]]:
         """Words of ``texts`` that are not frequent, each with the place of its text."""
@@ -160,7 +162,7 @@ class Vocabulary:
         return pc.list_parent_indices(words).filter(unknown).to_numpy().tolist(), as_strings(words.values.filter(unknown))
 
     def encode(self, texts: pa.Array, atoms: dict[str, list[int]]) -> pa.ListArray:
-        """Piece numbers of UTF-8 texts; ``atoms`` has all atoms of words that are not frequent."""
+        """Piece numbers of UTF-8 texts; ``atoms`` has all atoms that are not frequent."""
         words = split_words(texts)
         at = pc.index_in(words.values, self.frequent)
         unknown = pc.is_null(at)
@@ -186,10 +188,11 @@ class Vocabulary:
         return pa.array(table, pa.large_binary())
 
 
-def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 20_000, words: int = 200_000) -> None:
-    """Have ``vocabulary`` know the most frequent words of about ``sample_docs`` documents.
+def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 20_000, words: int = 200_000,
+                   atoms: int = 20_000) -> None:
+    """Have ``vocabulary`` know the most frequent words and atoms of about ``sample_docs`` documents.
 
-    Both bounds only decide what is looked up and what is joined, not the result.
+    The atoms of frequent words are known as well.  All bounds only decide what is looked up and what is joined, not the result.
     """
     spark = docs.sparkSession
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -201,15 +204,40 @@ def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 2
         yield {"word": list(seen), "n": list(seen.values())}
 
     sample = map_batches(docs.where(draw < sample_docs / max(1, docs.count())), ["text"], count, "word binary, n long")
-    top = (sample.where("length(word) > 0").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(words).select("word").toArrow().column(0).combine_chunks())
-    distinct = sorted({atom for word in as_strings(top) for atom in split_atoms(word) if not is_control(atom)})
+    counted = sample.where("length(word) > 0").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+
+    def count_atoms(batch: pa.RecordBatch) -> Iterable[dict]:
+        seen: Counter = Counter()
+        for word, n in zip(as_strings(binary(batch.column(0))), batch.column(1).to_pylist()):
+            for atom in split_atoms(word):
+                if not is_control(atom):
+                    seen[atom] += n
+        yield {"word": list(seen), "n": list(seen.values())}
+
+    # Many rare words may share an atom that is no part of any frequent word.
+    shared = (map_batches(counted, ["word", "n"], count_atoms, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+              .orderBy(F.desc("n"), "word").limit(atoms).select("word").toArrow().column(0).to_pylist())
+    top = (counted.orderBy(F.desc("n"), "word").limit(words).select("word").toArrow().column(0).combine_chunks())
+    distinct = sorted({atom for word in as_strings(top) for atom in split_atoms(word) if not is_control(atom)}.union(shared))
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = spark.createDataFrame(pa.table({"word": pa.array(distinct, pa.string())})).repartition(slices, "word")
     solved = segment(table, vocabulary.table(spark)).toArrow()
-    atoms = {word.as_py(): vocabulary.spell(parts.as_py()) for word, parts in zip(solved.column("word"), solved.column("parts"))}
+    vocabulary.atoms = {word.as_py(): vocabulary.spell(parts.as_py()) for word, parts in zip(solved.column("word"), solved.column("parts"))}
     vocabulary.frequent = top
-    vocabulary.spelled = pa.array([vocabulary.join_atoms(word, atoms) for word in as_strings(top)], pa.list_(pa.int32()))
+    vocabulary.spelled = pa.array([vocabulary.join_atoms(word, vocabulary.atoms) for word in as_strings(top)], pa.list_(pa.int32()))
+
+
+def rare_atoms(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``word, keys``: atoms that ``vocabulary`` does not know, and the ids of documents with them (0 for none)."""
+    def find(batch: pa.RecordBatch) -> Iterable[dict]:
+        keys, held = batch.column(0).to_pylist(), {}
+        for place, word in zip(*vocabulary.unknown_words(binary(batch.column(1)))):
+            for atom in split_atoms(word):
+                if atom not in vocabulary.atoms and not is_control(atom):
+                    held.setdefault(atom, set()).add(keys[place] or 0)
+        yield {"word": list(held), "keys": list(map(list, held.values()))}
+
+    return map_batches(docs, ["doc_id", "text"], find, "word string, keys array<long>")
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
@@ -224,14 +252,6 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> D
     learn_frequent(docs, vocabulary)
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def find_rest(batch: pa.RecordBatch) -> Iterable[dict]:
-        keys, held = batch.column(0).to_pylist(), {}
-        for place, word in zip(*vocabulary.unknown_words(binary(batch.column(1)))):
-            for atom in split_atoms(word):
-                if not is_control(atom):
-                    held.setdefault(atom, set()).add(keys[place] or 0)
-        yield {"word": list(held), "keys": list(map(list, held.values()))}
-
     def squeeze(batch: pa.RecordBatch) -> Iterable[dict]:
         zip_up = zstandard.ZstdCompressor(6).compress
         yield {"doc_id": batch.column(0), "key": [i or 0 for i in batch.column(0).to_pylist()],
@@ -247,8 +267,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> D
             yield {"doc_id": doc_ids, "ids": ids, "n_tokens": pc.list_value_length(ids),
                    "round_trip": list(map(eq, vocabulary.decode(ids), texts))}
 
-    # A word is here because it is rare in the sample, so its list of documents is short.
-    rest = (map_batches(docs, ["doc_id", "text"], find_rest, "word string, keys array<long>").repartition(slices, "word")
+    # An atom is here because it is itself rare in the sample, so its list of documents is short.
+    rest = (rare_atoms(docs, vocabulary).repartition(slices, "word")
             .groupBy("word").agg(F.flatten(F.collect_list("keys")).alias("keys")))
     solved = segment(rest, vocabulary.table(spark))
     by_document = (solved.select(F.explode("keys").alias("key"), "parts").repartition(slices, "key")
