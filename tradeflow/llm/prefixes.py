@@ -7,7 +7,7 @@ digits.  With weights put on the arcs in that order, a subtree's total is the di
 prefix sums.
 
 A long conversation, or an opening that most conversations share, is never gathered in one task:
-orderings are cut into ranges, and what a range adds to the next one is a table with one row a range.
+orderings are cut into ranges, and only what a range adds to the next one is sent on.
 """
 
 from __future__ import annotations
@@ -16,47 +16,14 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.operators.ordering import global_row_number
+from tradeflow.operators.running import in_ranges, running, running_sum, write_down
 from tradeflow.session import ensure_checkpoint_dir
 
-RANGE = "_range"
 IDS_AT_ONCE = 10_000
-JUMPS = 2  # doublings between two checkpoints
-
-
-def in_ranges(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``rows`` sorted into ranges of ``order``; the column ``RANGE`` numbers them."""
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Written, so that a range holds the same rows when a task is run again.
-    return rows.repartitionByRange(ranges, *order).withColumn(RANGE, F.spark_partition_id()).checkpoint()
-
-
-def running(ranged: DataFrame, group: str, order: list[str], totals: dict[str, tuple]) -> DataFrame:
-    """Add running totals within each ``group``, the row itself included.
-
-    ``totals`` maps a new column to an aggregate function, a column, and a function that joins two
-    partial totals.  ``ranged`` comes from ``in_ranges`` by ``group`` and then ``order``, so a group
-    that reaches over several ranges is the first or last one in each of them.
-    """
-    edges = (ranged.groupBy(RANGE).agg(F.min(group).alias("first"), F.max(group).alias("last"))
-             .select(RANGE, F.explode(F.array_distinct(F.array("first", "last"))).alias(group)))
-    parts = (ranged.join(F.broadcast(edges), [RANGE, group]).groupBy(RANGE, group)
-             .agg(*[how(column).alias(name) for name, (how, column, _) in totals.items()]))
-    earlier = Window.partitionBy(group).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = parts.select(RANGE, group, *[how(name).over(earlier).alias(f"_{name}") for name, (how, _, _) in totals.items()])
-    inside = Window.partitionBy(RANGE, group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    found = ranged.withColumns({name: how(column).over(inside) for name, (how, column, _) in totals.items()})
-    return (found.join(F.broadcast(carried), [RANGE, group], "left")
-            .withColumns({name: F.when(F.col(f"_{name}").isNull(), F.col(name)).otherwise(join(F.col(name), F.col(f"_{name}")))
-                          for name, (_, _, join) in totals.items()})
-            .drop(*[f"_{name}" for name in totals]))
-
-
-def _plus(a: Column, b: Column) -> Column:
-    return a + b
 
 
 def number_turns(turns: DataFrame, order: list[str]) -> DataFrame:
@@ -64,8 +31,8 @@ def number_turns(turns: DataFrame, order: list[str]) -> DataFrame:
 
     Rows without a ``conv_id`` belong to no conversation and are left out.
     """
-    ranged = in_ranges(turns.where("conv_id is not null").withColumn("_one", F.lit(1)), ["conv_id", "turn", *order])
-    return running(ranged, "conv_id", ["turn", *order], {"place": (F.sum, F.col("_one"), _plus)}).drop("_one")
+    ranged = in_ranges(turns.where("conv_id is not null").withColumn("_one", F.lit(1)), "conv_id", ["turn", *order])
+    return running_sum(ranged, "conv_id", ["turn", *order], {"place": F.col("_one")}).drop("_one")
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
@@ -133,21 +100,14 @@ def rank_list(links: DataFrame) -> DataFrame:
 
     ``links`` has ``item, next``, null at a list's end.  Each round doubles how far a pointer
     reaches, so a list of ``n`` items takes ``log2(n)`` joins.  Items whose pointer has passed the end
-    are looked up by later rounds but no longer move.
+    no longer move.
     """
-    moving = links.select("item", "next", F.lit(1).cast("long").alias("rank"))
-    settled = moving.where("next is null")
-    moving = moving.where("next is not null")
-    while not moving.isEmpty():
-        for _ in range(JUMPS):
-            target = settled.unionByName(moving).select(F.col("item").alias("next"), F.col("next").alias("after"), F.col("rank").alias("more"))
-            # A pointer past the end stays there.
-            moving = (moving.join(target, "next", "left")
-                      .select("item", F.col("after").alias("next"), (F.col("rank") + F.coalesce("more", F.lit(0))).alias("rank")))
-        moved = moving.checkpoint()
-        settled = settled.unionByName(moved.where("next is null"))
-        moving = moved.where("next is not null")
-    return settled.select("item", "rank")
+    state = links.select("item", "next", F.lit(1).cast("long").alias("rank"))
+    while not (moving := state.where("next is not null")).isEmpty():
+        target = state.select(F.col("item").alias("next"), F.col("next").alias("after"), F.col("rank").alias("more"))
+        moved = moving.join(target, "next").select("item", F.col("after").alias("next"), (F.col("rank") + F.col("more")).alias("rank"))
+        state = write_down(state.where("next is null").unionByName(moved))
+    return state.select("item", "rank")
 
 
 def _subtrees(nodes: DataFrame) -> DataFrame:
@@ -159,23 +119,23 @@ def _subtrees(nodes: DataFrame) -> DataFrame:
     # One row a parent, found by its own conversation and depth.
     families = (nodes.where("depth > 0").groupBy(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth"))
                 .agg(F.count(F.lit(1)).alias("n_children"), F.min("node").alias("eldest"), F.max("node").alias("youngest")))
-    known = nodes.join(families, ["conv_id", "depth"], "left").checkpoint()
+    known = write_down(nodes.join(families, ["conv_id", "depth"], "left"))
     # The arc into node v is 2v, the arc out of it 2v + 1.
     last = known.where("youngest is not null").select(F.col("youngest").alias("node"), (F.col("node") * 2 + 1).alias("up"))
-    arcs = (known.select("node", "eldest").join(last, "node", "left")
-            .select(F.explode(F.array(
+    arcs = write_down(
+        known.select("node", "eldest").join(last, "node", "left")
+        .select(F.explode(F.array(
                 F.struct((F.col("node") * 2).alias("item"), F.coalesce(F.col("eldest") * 2, F.col("node") * 2 + 1).alias("next")),
                 F.struct((F.col("node") * 2 + 1).alias("item"),
                          F.when(F.col("node") > 1, F.coalesce("up", F.col("node") * 2 + 2)).alias("next")))).alias("arc"))
-            .select("arc.*").checkpoint())
+        .select("arc.*"))
     ranked = rank_list(arcs)
     weights = known.select((F.col("node") * 2).alias("item"), F.col("eldest").isNull().cast("long").alias("leaf"),
                            ((F.col("n_convs") - 1) * F.col("chars")).alias("saved"))
     tour = (ranked.join(weights, "item", "left")
             .select("item", (-F.col("rank")).alias("at"), F.coalesce("leaf", F.lit(0)).alias("leaf"), F.coalesce("saved", F.lit(0)).alias("saved"),
                     F.lit(0).alias("whole")))
-    summed = running(in_ranges(tour, ["whole", "at"]), "whole", ["at"],
-                     {"leaves": (F.sum, F.col("leaf"), _plus), "savings": (F.sum, F.col("saved"), _plus)})
+    summed = running_sum(in_ranges(tour, "whole", ["at"]), "whole", ["at"], {"leaves": F.col("leaf"), "savings": F.col("saved")})
     # Sums never fall along the tour: a node's greater one is at its way out.
     spans = summed.groupBy(F.floor(F.col("item") / 2).alias("node")).agg(
         (F.max("leaves") - F.min(F.col("leaves") - F.col("leaf"))).alias("n_leaves"),
@@ -197,11 +157,11 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     repeat) over the subtree, and ``ends_sha256``, a digest of the members that end here.
     """
     ensure_checkpoint_dir(turns.sparkSession)
-    prefixes = _prefixes(turns).checkpoint()
+    prefixes = write_down(_prefixes(turns))
     ids = turns.select("conv_id") if conversations is None else conversations.select("conv_id").union(turns.select("conv_id"))
     ids = ids.where("conv_id is not null").distinct()
     nought = F.lit(0).cast("long")
-    ends = (ids.withColumns({"place": nought.cast("long"), "a": nought, "b": nought})
+    ends = (ids.withColumns({"place": nought, "a": nought, "b": nought})
             .unionByName(prefixes.select("conv_id", F.col("place").cast("long"), "a", "b"))
             .groupBy("conv_id").agg(F.max_by(F.struct("a", "b"), "place").alias("key")).select("conv_id", "key.*"))
     found = (prefixes.groupBy("a", "b").agg(F.min("conv_id").alias("conv_id"), F.first("place").cast("long").alias("depth"),
@@ -210,12 +170,13 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     root = (ids.agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs")).where("n_convs > 0")
             .withColumns({"a": nought, "b": nought, "depth": nought, "chars": nought, "parent_a": F.lit(None).cast("long"),
                           "parent_b": F.lit(None).cast("long")}))
-    nodes = found.unionByName(root).join(_digests(ends), ["a", "b"], "left").checkpoint()
+    nodes = write_down(found.unionByName(root).join(_digests(ends), ["a", "b"], "left"))
 
     # Few parents can have over a thousandth of all nodes as children: these are sent to all tasks.
-    parents = (nodes.groupBy("parent_a", "parent_b").agg(F.count(F.lit(1)).alias("size"))
-               .join(nodes.select(F.col("a").alias("parent_a"), F.col("b").alias("parent_b"), F.col("conv_id").alias("parent_conv_id")),
-                     ["parent_a", "parent_b"]).checkpoint())
+    parents = write_down(
+        nodes.groupBy("parent_a", "parent_b").agg(F.count(F.lit(1)).alias("size"))
+        .join(nodes.select(F.col("a").alias("parent_a"), F.col("b").alias("parent_b"), F.col("conv_id").alias("parent_conv_id")),
+              ["parent_a", "parent_b"]))
     many = nodes.count() / 1000
     crowded = nodes.join(F.broadcast(parents.where(F.col("size") > many).drop("size")), ["parent_a", "parent_b"], "left")
     placed = (crowded.where("parent_conv_id is not null")
