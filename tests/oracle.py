@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("cities", "people", "suppliers", "stock_items", "customers", "sales_orders", "order_lines",
-          "invoices", "invoice_lines", "customer_transactions", "purchase_orders", "catalog_feed")
+          "invoices", "invoice_lines", "customer_transactions", "purchase_orders", "purchase_order_lines", "catalog_feed")
 
 
 def data_root() -> str:

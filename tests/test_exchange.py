@@ -127,12 +127,12 @@ def test_long_ids_are_exported_in_full(spark):
     assert [r[0] for r in rows.select(right_aligned("n")).collect()] == ["         7", "123456789012"]
 
 
-def test_items_need_a_name_and_line_breaks_around_values_do_not_count(spark):
+def test_line_breaks_around_values_do_not_count(spark):
     body = ("<StockItems><Item><SupplierID>1</SupplierID></Item>"
             '<Item Name="A"><SupplierID>\n\t1 </SupplierID><IsChillerStock>\n1\n</IsChillerStock></Item></StockItems>')
     feed = spark.createDataFrame([(1, "a.xml", None, body)], "feed_id long, file_name string, received_at timestamp_ntz, body string")
     rows = sorted(catalog.shred_feed(feed)[0].collect(), key=lambda r: r.item_position)
-    assert [(r.valid, r.supplier_id, r.is_chiller_stock) for r in rows] == [(False, 1, None), (True, 1, True)]
+    assert [(r.valid, r.supplier_id, r.is_chiller_stock) for r in rows] == [(True, 1, None), (True, 1, True)]
 
 
 def test_corrupt_lines_are_diverted_and_second_load_fails(spark, tmp_path):

@@ -1,10 +1,11 @@
-"""Customer reports: payments, addresses, country codes and billing chains."""
+"""Customer reports: payments, addresses, country codes, billing chains and retention."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.functions.dates import month_start
 from tradeflow.functions.text import starts_with_ignoring_case
 from tradeflow.operators.dedupe import distinct_by_key
 from tradeflow.operators.hierarchy import resolve_chains
@@ -111,3 +112,36 @@ SELECT l.start AS customer_id,
        CAST(l.hops AS INT) AS hops
 FROM last l JOIN customers c ON c.customer_id = l.cur
 """
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers first invoiced in a month were invoiced again in each later month.
+
+    Every cohort has a row for each month up to the latest invoice's, also where nobody came back.
+    """
+    invoices = Tables(spark, data_dir).invoices.select("customer_id", month_start("invoice_date").alias("month"))
+    active = invoices.distinct()
+    joined = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = lambda month: F.months_between(month, "cohort_month").cast("int")
+    returned = (active.join(joined, "customer_id").groupBy("cohort_month", since("month").alias("months_since"))
+                .agg(F.count(F.lit(1)).alias("active_customers")))
+    cohorts = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    latest = invoices.agg(F.max("month")).scalar()
+    grid = cohorts.select("cohort_month", "cohort_size", F.explode(F.sequence(F.lit(0), since(latest))).alias("months_since"))
+    active_customers = F.coalesce("active_customers", F.lit(0))
+    return (grid.join(returned, ["cohort_month", "months_since"], "left")
+            .select("cohort_month", "months_since", "cohort_size", active_customers.alias("active_customers"),
+                    (active_customers / F.col("cohort_size")).alias("retention")))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT customer_id, date_trunc('month', invoice_date)::DATE AS month FROM invoices),
+joined AS (SELECT customer_id, MIN(month) AS cohort_month FROM active GROUP BY 1),
+cohorts AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM joined GROUP BY 1),
+grid AS (SELECT cohort_month, cohort_size, unnest(generate_series(cohort_month, (SELECT MAX(month) FROM active), INTERVAL 1 MONTH))::DATE AS month
+         FROM cohorts)
+SELECT g.cohort_month, CAST(datediff('month', g.cohort_month, g.month) AS INT) AS months_since, g.cohort_size,
+       COUNT(a.customer_id) AS active_customers, COUNT(a.customer_id) / g.cohort_size AS retention
+FROM grid g LEFT JOIN (SELECT * FROM active JOIN joined USING (customer_id)) a ON a.cohort_month = g.cohort_month AND a.month = g.month
+GROUP BY g.cohort_month, g.month, g.cohort_size
+"""

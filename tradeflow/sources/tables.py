@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 ENTITIES = (
     "cities", "people", "suppliers", "stock_items", "customers", "sales_orders",
     "order_lines", "invoices", "invoice_lines", "customer_transactions",
-    "purchase_orders", "catalog_feed",
+    "purchase_orders", "purchase_order_lines", "catalog_feed",
 )
 
 

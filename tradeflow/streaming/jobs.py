@@ -198,9 +198,9 @@ def _apply_feed_batch(store: SnapshotStore, quarantine: str, batch: DataFrame, b
 def _merge_feed_batch(store: SnapshotStore, quarantine: str, batch: DataFrame, batch_id: int) -> None:
     items, malformed = shred_feed(batch)
     malformed.write.mode("overwrite").parquet(f"{quarantine}/malformed/_batch_id={batch_id}")
-    items.where(~F.col("valid")).write.mode("overwrite").parquet(f"{quarantine}/invalid/_batch_id={batch_id}")
+    items.where(~catalog_xml.is_applicable()).write.mode("overwrite").parquet(f"{quarantine}/invalid/_batch_id={batch_id}")
     order = F.struct("received_at", "feed_id", "item_position")
-    valid = items.where(F.col("valid")).withColumn(NAME_KEY, name_key("stock_item_name"))
+    valid = items.where(catalog_xml.is_applicable()).withColumn(NAME_KEY, name_key("stock_item_name"))
     incoming = valid.groupBy(NAME_KEY).agg(
         F.max_by(F.struct(*catalog_xml.FED_COLUMNS), order).alias("_latest"),
         F.max(order).alias("_order"), F.min_by(F.col("stock_item_name"), order).alias("_first_name"))
