@@ -23,6 +23,7 @@ def test_pieces_equal_the_vocabularys_encoder(spark):
     rng = random.Random(1)
     texts = ["Hello world", "  two  spaces ", "don't stop; 12345 times!", "\u4e2d\u6587 caf\u00e9 \U0001f600", "x", " ", "tab\tand\nline",
              "unbelievableness internationalisation", *[sentence(rng, 30) for _ in range(5)], "a" * 500]
+    texts += ["x;\r\ny", "a \r\n b", "\r\r", "\r\n\r\n{\r}", "a\rb \r", "".join(rng.choices("abcde", k=20_000)), "\u4e2d\U0001f600" * 800]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     found = {r.doc_id: r for r in pieces.encode_documents(docs).collect()}
@@ -87,6 +88,17 @@ def test_escaping_is_reversible(text):
     assert chat.unescape(written) == text
 
 
+def test_long_runs_of_one_character(form):
+    turn = " " * 1_000_000 + "\\" * 1_000_000 + "###" + "\U0001f600" * 100_001
+    tokens, loss = form.encode("assistant", turn)
+    assert form.read(tokens, loss)[:3] == ("assistant", turn, turn)
+
+
+def test_a_million_letters_in_one_piece(spark):
+    docs = spark.createDataFrame([(None, "ab" * 500_000), (None, "rare-zqx words"), (1, None)], "doc_id long, text string")
+    assert [r.round_trip for r in pieces.encode_documents(docs).collect()] == [True] * 3
+
+
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant"]), st.text(st.sampled_from("\\#</turn> ab"))), max_size=4))
 def test_no_text_passes_for_a_mark(form, turns):
     for role, text in turns:

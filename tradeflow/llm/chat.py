@@ -37,8 +37,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
-_TO_ESCAPE = re.compile(rf"(\\*)({_CONTROL})")
-_ESCAPED = re.compile(rf"(\\+)({_CONTROL})")
+# A run of backslashes is tried from its start only.
+_TO_ESCAPE = re.compile(rf"(?<!\\)(\\*)({_CONTROL})")
+_ESCAPED = re.compile(rf"(?<!\\)(\\+)({_CONTROL})")
+# The encoder fails on far longer runs of one kind.  Tokens of parts give the same text.
+AT_ONCE = 100_000
 
 
 def escape(text: str) -> str:
@@ -73,11 +76,14 @@ class TurnFormat:
         first = self.encoder.max_token_value + 1
         return first, first + 1, first + 2
 
+    def tokens_of(self, text: str) -> list[int]:
+        """Token ids of a text, encoded in parts if it is very long."""
+        return [token for i in range(0, len(text), AT_ONCE) for token in self.encoder.encode_ordinary(text[i:i + AT_ONCE])]
+
     def encode(self, role: str | None, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of a turn and their loss mask (0 or 1)."""
         begin, body, end = self.marks
-        head = self.encoder.encode_ordinary(escape(role or ""))
-        content = self.encoder.encode_ordinary(escape(text or ""))
+        head, content = self.tokens_of(escape(role or "")), self.tokens_of(escape(text or ""))
         tokens = np.array([begin, *head, body, *content, end], dtype=np.int32)
         change = np.zeros(len(tokens), dtype=np.int8)
         if role in TRAINED_ROLES:

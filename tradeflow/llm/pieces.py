@@ -30,10 +30,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.llm.byte_pairs import merge_pairs
 from tradeflow.llm.texts import binary, map_batches, utf8
 from tradeflow.session import ensure_checkpoint_dir
 from tradeflow.sources.tables import read_table
@@ -41,8 +43,9 @@ from tradeflow.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 OWN_MARK = "\ud800"  # stands for the space mark where a text itself holds it; no text holds this
-# Runs that no piece reaches out of: letters, digits, or signs, each with the spaces before it.
-ATOM = re.compile(rf"{SPACE}*(?:[^\W\d_]+|(?:[^{SPACE}{OWN_MARK}\w\x00-\x1f]|_)+|\d+)|{SPACE}+|[\x00-\x1f]|.", re.S)
+# Runs that no piece reaches out of: letters, digits, or signs (carriage returns are some), each with the spaces before it.
+ATOM = re.compile(rf"{SPACE}*(?:[^\W\d_]+|(?:[^{SPACE}{OWN_MARK}\w\x00-\x0c\x0e-\x1f]|_)+|\d+)|{SPACE}+|[\x00-\x1f]|.", re.S)
+LONGEST = 1000  # characters of an atom that joins and folds solve; their time grows with the square
 SPACED_WORD = re.compile(rb"(?:^| )( *[^ ]+| *$)")
 BATCH = 2000  # texts encoded at once
 
@@ -88,7 +91,12 @@ def segment(words: DataFrame, pieces: DataFrame, merges: bool = True, longest: i
 
 def is_control(atom: str) -> bool:
     """Whether the atom has fixed pieces: control characters and a text's own space marks."""
-    return atom < " " or atom == OWN_MARK
+    return atom < " " and atom[0] != "\r" or atom == OWN_MARK
+
+
+def is_looked_up(atom: str) -> bool:
+    """Whether the atom is solved with others of its kind, not where it is read."""
+    return len(atom) <= LONGEST and not is_control(atom)
 
 
 def split_atoms(word: str) -> list[str]:
@@ -153,7 +161,21 @@ class Vocabulary:
         split = split_atoms(word)
         if len(split) == 1 and split[0] in atoms:
             return atoms[split[0]]
-        return [i for atom in split for i in (self.control(atom) if is_control(atom) else self.atoms.get(atom) or atoms[atom])]
+        return [i for atom in split for i in (self.control(atom) if is_control(atom) else self.merge(atom) if len(atom) > LONGEST
+                                              else self.atoms.get(atom) or atoms[atom])]
+
+    @cached_property
+    def _merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and the piece of each two pieces that are one together."""
+        ranks = {piece: rank for rank, piece in enumerate(sorted(self.numbers, key=self.scores.__getitem__, reverse=True))}
+        return {(self.numbers[piece[:i]], self.numbers[piece[i:]]): (ranks[piece], number) for piece, number in self.numbers.items()
+                for i in range(1, len(piece)) if piece[:i] in self.numbers and piece[i:] in self.numbers}
+
+    def merge(self, atom: str) -> list[int]:
+        """Piece numbers of a very long atom, merged in one go."""
+        no_piece = 1 << 20  # from here on, characters that are no piece
+        merged = merge_pairs([self.numbers.get(c, no_piece + ord(c)) for c in atom], self._merges)
+        return [i for t in merged for i in ([t] if t < no_piece else [self.bytes_at + b for b in chr(t - no_piece).encode()])]
 
     def unknown_words(self, texts: pa.Array) -> tuple[list[int], list[str]]:
         """Words of ``texts`` that are not frequent, each with the place of its text."""
@@ -210,7 +232,7 @@ def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 2
         seen: Counter = Counter()
         for word, n in zip(as_strings(binary(batch.column(0))), batch.column(1).to_pylist()):
             for atom in split_atoms(word):
-                if not is_control(atom):
+                if is_looked_up(atom):
                     seen[atom] += n
         yield {"word": list(seen), "n": list(seen.values())}
 
@@ -218,7 +240,7 @@ def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 2
     shared = (map_batches(counted, ["word", "n"], count_atoms, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "word").limit(atoms).select("word").toArrow().column(0).to_pylist())
     top = (counted.orderBy(F.desc("n"), "word").limit(words).select("word").toArrow().column(0).combine_chunks())
-    distinct = sorted({atom for word in as_strings(top) for atom in split_atoms(word) if not is_control(atom)}.union(shared))
+    distinct = sorted({atom for word in as_strings(top) for atom in split_atoms(word) if is_looked_up(atom)}.union(shared))
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = spark.createDataFrame(pa.table({"word": pa.array(distinct, pa.string())})).repartition(slices, "word")
     solved = segment(table, vocabulary.table(spark)).toArrow()
@@ -227,14 +249,19 @@ def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 2
     vocabulary.spelled = pa.array([vocabulary.join_atoms(word, vocabulary.atoms) for word in as_strings(top)], pa.list_(pa.int32()))
 
 
+def document_keys(batch: pa.RecordBatch) -> list[int]:
+    """The id of each row, or a hash of its text where it has none."""
+    return [key if key is not None else xxhash.xxh64_intdigest(text.as_py() or "") >> 1 for key, text in zip(batch.column(0).to_pylist(), batch.column(1))]
+
+
 def rare_atoms(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``word, keys``: atoms that ``vocabulary`` does not know, and the ids of documents with them (0 for none)."""
+    """``word, keys``: atoms that ``vocabulary`` does not know, and the keys of documents with them."""
     def find(batch: pa.RecordBatch) -> Iterable[dict]:
-        keys, held = batch.column(0).to_pylist(), {}
+        keys, held = document_keys(batch), {}
         for place, word in zip(*vocabulary.unknown_words(binary(batch.column(1)))):
             for atom in split_atoms(word):
-                if atom not in vocabulary.atoms and not is_control(atom):
-                    held.setdefault(atom, set()).add(keys[place] or 0)
+                if atom not in vocabulary.atoms and is_looked_up(atom):
+                    held.setdefault(atom, set()).add(keys[place])
         yield {"word": list(held), "keys": list(map(list, held.values()))}
 
     return map_batches(docs, ["doc_id", "text"], find, "word string, keys array<long>")
@@ -254,7 +281,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> D
 
     def squeeze(batch: pa.RecordBatch) -> Iterable[dict]:
         zip_up = zstandard.ZstdCompressor(6).compress
-        yield {"doc_id": batch.column(0), "key": [i or 0 for i in batch.column(0).to_pylist()],
+        yield {"doc_id": batch.column(0), "key": document_keys(batch),
                "text": [None if text is None else zip_up(text) for text in utf8(batch.column(1))]}
 
     def assemble(batch: pa.RecordBatch) -> Iterable[dict]:
