@@ -47,7 +47,7 @@ OWN_MARK = "\ud800"  # stands for the space mark where a text itself holds it; n
 ATOM = re.compile(rf"{SPACE}*(?:[^\W\d_]+|(?:[^{SPACE}{OWN_MARK}\w\x00-\x0c\x0e-\x1f]|_)+|\d+)|{SPACE}+|[\x00-\x1f]|.", re.S)
 LONGEST = 1000  # characters of an atom that joins and folds solve; their time grows with the square
 SPACED_WORD = re.compile(rb"(?:^| )( *[^ ]+| *$)")
-BATCH = 2000  # texts encoded at once
+BATCH = 1000  # texts encoded at once
 
 # The first entry is no substring; it keeps words without any piece in the lattice.
 _SUBSTRINGS = """concat(array(struct(0 as s, 0 as e, '' as piece)), flatten(transform(sequence(0, length(word) - 1), s ->
@@ -211,7 +211,7 @@ class Vocabulary:
 
 
 def learn_frequent(docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 20_000, words: int = 200_000,
-                   atoms: int = 20_000) -> None:
+                   atoms: int = 250_000) -> None:
     """Have ``vocabulary`` know the most frequent words and atoms of about ``sample_docs`` documents.
 
     The atoms of frequent words are known as well.  All bounds only decide what is looked up and what is joined, not the result.
