@@ -50,9 +50,9 @@ SPACED_WORD = re.compile(rb"(?:^| )( *[^ ]+| *$)")
 BATCH = 1000  # texts encoded at once
 
 # The first entry is no substring; it keeps words without any piece in the lattice.
-_SUBSTRINGS = """concat(array(struct(0 as s, 0 as e, '' as piece)), flatten(transform(sequence(0, length(word) - 1), s ->
-    transform(sequence(1, least({most}, length(word) - s)), n ->
-        struct(s, s + n as e, substring(word, s + 1, n) as piece)))))"""
+_SUBSTRINGS = """concat(array(struct(0 as s, 0 as e, '' as piece)), if(length(word) < {least}, array(),
+    flatten(transform(sequence(0, length(word) - {least}), s -> transform(sequence({least}, least({most}, length(word) - s)), n ->
+        struct(s, s + n as e, substring(word, s + 1, n) as piece))))))"""
 # Joins the two parts between s and e if both ends still are boundaries with one other between.
 _MERGE = """aggregate(edges, sequence(0, length(word)), (b, x) ->
     if(array_position(b, x.s) > 0 and get(b, int(array_position(b, x.s)) + 1) = x.e,
@@ -76,12 +76,12 @@ def segment(words: DataFrame, pieces: DataFrame, merges: bool = True, longest: i
     Characters that are no piece stay single; in a best path they cost more than any piece.
     """
     others = [c for c in words.columns if c != "word"]
-    # Other columns go with a word's first entry only.
-    spans = (words.select(*words.columns, F.explode(F.expr(_SUBSTRINGS.format(most=longest))).alias("x"))
+    # Other columns go with a word's first entry only.  Merges make nothing of single characters.
+    spans = (words.select(*words.columns, F.explode(F.expr(_SUBSTRINGS.format(least=2 if merges else 1, most=longest))).alias("x"))
              .select("word", *[F.when(F.col("x.e") == 0, F.col(c)).alias(c) for c in others], "x.*"))
     found = spans.join(F.broadcast(pieces), "piece", "left")
     if merges:
-        edges = found.where("e = 0 or score is not null and e > s + 1").select(*words.columns, F.struct((-F.col("score")).alias("rank"), "s", "e").alias("edge"))
+        edges = found.where("e = 0 or score is not null").select(*words.columns, F.struct((-F.col("score")).alias("rank"), "s", "e").alias("edge"))
     else:
         edges = (found.where("score is not null or e <= s + 1")
                  .select(*words.columns, F.struct("e", "s", F.coalesce("score", F.lit(-1e6)).alias("score")).alias("edge")))
