@@ -254,6 +254,16 @@ def document_keys(batch: pa.RecordBatch) -> list[int]:
     return [key if key is not None else xxhash.xxh64_intdigest(text.as_py() or "") >> 1 for key, text in zip(batch.column(0).to_pylist(), batch.column(1))]
 
 
+def learn_compression(docs: DataFrame, sample_docs: int = 2000) -> bytes | None:
+    """What about ``sample_docs`` texts have in common, so that single texts compress well; None for too few texts."""
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("compression")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    texts = docs.where(draw < sample_docs / max(1, docs.count())).select(F.substring("text", 1, 10_000).alias("text")).where("text > ''")
+    try:
+        return zstandard.train_dictionary(112_640, [text.encode() for text in texts.toArrow().column(0).to_pylist()]).as_bytes()
+    except zstandard.ZstdError:
+        return None
+
+
 def rare_atoms(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``word, keys``: atoms that ``vocabulary`` does not know, and the keys of documents with them."""
     def find(batch: pa.RecordBatch) -> Iterable[dict]:
@@ -278,14 +288,15 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary | None = None) -> D
     vocabulary = vocabulary or Vocabulary.load()
     learn_frequent(docs, vocabulary)
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    common = learn_compression(docs)
 
     def squeeze(batch: pa.RecordBatch) -> Iterable[dict]:
-        zip_up = zstandard.ZstdCompressor(6).compress
+        zip_up = zstandard.ZstdCompressor(3, dict_data=common and zstandard.ZstdCompressionDict(common)).compress
         yield {"doc_id": batch.column(0), "key": document_keys(batch),
                "text": [None if text is None else zip_up(text) for text in utf8(batch.column(1))]}
 
     def assemble(batch: pa.RecordBatch) -> Iterable[dict]:
-        unzip = zstandard.ZstdDecompressor().decompress
+        unzip = zstandard.ZstdDecompressor(dict_data=common and zstandard.ZstdCompressionDict(common)).decompress
         for i in range(0, batch.num_rows, BATCH):
             doc_ids, zipped, solved = batch.slice(i, BATCH).columns
             texts = [unzip(text) if text else b"" for text in zipped.to_pylist()]
