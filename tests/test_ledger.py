@@ -11,7 +11,7 @@ import pytest
 
 from tests.test_fixtures import _tables
 from tradeflow.operators.running import in_ranges, previous
-from tradeflow.plans import assortment, customers, purchasing, receivables, reporting
+from tradeflow.plans import assortment, customers, purchasing, receivables, reporting, stock
 
 D = dt.date
 TX = ("customer_transaction_id long, customer_id long, transaction_type string, invoice_id long, transaction_date date, "
@@ -148,3 +148,28 @@ def test_previous_row_of_a_group_in_many_ranges(spark):
     ranged = in_ranges(spark.createDataFrame(rows, "g long, n long"), "g", ["n"])
     found = {(r.g, r.n): r.before for r in previous(ranged, "g", ["n"], ranged["n"], "before").collect()}
     assert found == {(g, n): n - 1 if n else None for g, n in rows}
+
+
+def test_invoices_against_the_ledger(spark, tmp_path):
+    root = _tables(
+        spark, f"{tmp_path}/in", invoices=([(1,), (2,), (3,), (4,)], "invoice_id long"),
+        invoice_lines=([(1, 1, M(4)), (2, 1, M(6)), (2, 1, M(6)), (3, 2, M(5)), (4, 3, M(5)), (5, 9, M(1))],
+                       "invoice_line_id long, invoice_id long, extended_price decimal(18,2)"),
+        customer_transactions=([tx(1, 7, INV, 1, 1, 10), tx(2, 7, INV, 2, 1, 2), tx(3, 7, "customer invoice ", 2, 1, 2), tx(4, 7, INV, 8, 1, 3),
+                                tx(5, 7, INV, None, 1, 77), tx(6, 7, PAY, 3, 1, -5), tx(7, 7, INV, 4, 1, 0)], TX))
+    assert rows_of(receivables.invoice_ledger_reconciliation(spark, root, f"{tmp_path}/out")) == [
+        (1, M(10), M(10), M(0), "matched"), (2, M(5), M(4), M(1), "amount_differs"), (3, M(5), M(0), M(5), "missing_in_ledger"),
+        (4, M(0), M(0), M(0), "matched"), (8, M(0), M(3), M(-3), "missing_invoice"), (9, M(1), M(0), M(1), "missing_invoice")]
+    assert [r.transaction_amount for r in spark.read.parquet(f"{tmp_path}/out/entries_without_invoice").collect()] == [M(77)]
+
+
+def test_stock_balance(spark, tmp_path):
+    noon = lambda day: dt.datetime(2016, 1, day, 12)
+    root = _tables(
+        spark, str(tmp_path), stock_items=([(1, 10), (2, 5)], "stock_item_id long, quantity_per_outer int"),
+        purchase_order_lines=([(1, 1, 1, D(2016, 1, 3), 2), (1, 1, 1, D(2016, 1, 3), 2), (2, 1, 1, None, 0), (3, 1, 9, D(2016, 1, 3), 2), (4, 2, 1, D(2016, 1, 1), 1)],
+                              "purchase_order_line_id long, purchase_order_id long, stock_item_id long, last_receipt_date date, received_outers int"),
+        order_lines=([(1, 1, 1, noon(2), 15), (2, 1, 1, noon(3), 1), (3, 1, 1, None, 4), (4, 1, 2, noon(3), 0)],
+                     "order_line_id long, order_id long, stock_item_id long, picking_completed_when timestamp_ntz, picked_quantity int"))
+    assert rows_of(stock.stock_movement_ledger(spark, root)) == [
+        (1, D(2016, 1, 1), 10, 0, 10), (1, D(2016, 1, 2), 0, 15, -5), (1, D(2016, 1, 3), 20, 1, 14)]

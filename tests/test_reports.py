@@ -9,10 +9,10 @@ from decimal import Decimal
 import pytest
 
 from tests.oracle import assert_same, duck
-from tradeflow.plans import assortment, catalog, customers, orders, people, purchasing, receivables, reporting, sales
+from tradeflow.plans import assortment, catalog, customers, orders, people, purchasing, receivables, reporting, sales, stock
 from tradeflow.streaming import jobs
 
-MODULES = [sales, orders, purchasing, customers, catalog, people, receivables, assortment, reporting, jobs]
+MODULES = [sales, orders, purchasing, customers, catalog, people, receivables, assortment, reporting, stock, jobs]
 
 
 def _reports_with_sql():

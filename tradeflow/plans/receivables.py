@@ -1,4 +1,4 @@
-"""What customers owe and pay: matching payments to invoices, aging, and credit-hold reviews."""
+"""What customers owe and pay: matching payments to invoices, aging, credit-hold reviews, and invoices against the ledger."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tradeflow.functions.dates import as_date
 from tradeflow.functions.money import TOTAL, money_sum
 from tradeflow.functions.text import equals_ignoring_case
-from tradeflow.operators.dedupe import distinct_by_key
+from tradeflow.operators.dedupe import distinct_by_key, distinct_children
 from tradeflow.operators.running import in_ranges, running, running_sum
+from tradeflow.session import new_output_path
 from tradeflow.sources.tables import Tables
 
 INVOICE, PAYMENT = "Customer Invoice", "Customer Payment Received"
@@ -156,3 +157,42 @@ SELECT c.customer_id, c.customer_name, c.credit_limit, CAST(COALESCE(SUM(t.outst
 FROM customers c LEFT JOIN (SELECT DISTINCT * FROM customer_transactions) t ON t.customer_id = c.customer_id
 WHERE c.is_on_credit_hold GROUP BY 1, 2, 3
 """
+
+
+# --------------------------------------------------------------------------- invoices against the ledger
+
+def invoice_ledger_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each invoice's lines against the amount booked for it, with the kind of disagreement.
+
+    Ledger entries that name no invoice are written under ``output``.  All three sources are stacked and
+    summed by invoice, so an invoice with very many lines is summed in part before it is sent on.
+    """
+    t = Tables(spark, data_dir)
+    root = output or new_output_path(spark, "invoice_ledger_reconciliation")
+    entries = distinct_by_key(t.customer_transactions.where(equals_ignoring_case("transaction_type", INVOICE)), "customer_transaction_id")
+    entries.where("invoice_id is null").write.mode("errorifexists").parquet(f"{root}/entries_without_invoice")
+    lines = distinct_children(t.invoice_lines, "invoice_id", "invoice_line_id", ["extended_price"])
+    stacked = (t.invoices.select("invoice_id", F.lit(True).alias("is_invoice"))
+               .unionByName(lines.select("invoice_id", F.col("extended_price").alias("invoiced")), allowMissingColumns=True)
+               .unionByName(entries.where("invoice_id is not null").select("invoice_id", F.lit(True).alias("is_booked"),
+                                                                           F.col("transaction_amount").alias("booked")), allowMissingColumns=True))
+    total = lambda name: F.coalesce(money_sum(name), F.lit(0)).cast(TOTAL)
+    summed = stacked.groupBy("invoice_id").agg(total("invoiced").alias("invoiced_amount"), total("booked").alias("ledger_amount"),
+                                               F.max("is_invoice").alias("is_invoice"), F.max("is_booked").alias("is_booked"))
+    difference = F.col("invoiced_amount") - F.col("ledger_amount")
+    status = (F.when(F.col("is_invoice").isNull(), "missing_invoice").when(F.col("is_booked").isNull(), "missing_in_ledger")
+              .when(difference != 0, "amount_differs").otherwise("matched"))
+    return summed.select("invoice_id", "invoiced_amount", "ledger_amount", difference.cast(TOTAL).alias("difference"), status.alias("status"))
+
+
+INVOICE_LEDGER_RECONCILIATION_SQL = """
+WITH l AS (SELECT invoice_id, SUM(extended_price) AS amount FROM (SELECT DISTINCT * FROM invoice_lines) GROUP BY 1),
+e AS (SELECT invoice_id, SUM(transaction_amount) AS amount FROM (SELECT DISTINCT * FROM customer_transactions)
+      WHERE lower(rtrim(transaction_type)) = 'customer invoice' AND invoice_id IS NOT NULL GROUP BY 1),
+ids AS (SELECT invoice_id FROM invoices UNION SELECT invoice_id FROM l UNION SELECT invoice_id FROM e)
+SELECT ids.invoice_id, CAST(COALESCE(l.amount, 0) AS DECIMAL(38,2)) AS invoiced_amount, CAST(COALESCE(e.amount, 0) AS DECIMAL(38,2)) AS ledger_amount,
+       CAST(COALESCE(l.amount, 0) - COALESCE(e.amount, 0) AS DECIMAL(38,2)) AS difference,
+       CASE WHEN ids.invoice_id NOT IN (SELECT invoice_id FROM invoices) THEN 'missing_invoice' WHEN e.invoice_id IS NULL THEN 'missing_in_ledger'
+            WHEN COALESCE(l.amount, 0) <> e.amount THEN 'amount_differs' ELSE 'matched' END AS status
+FROM ids LEFT JOIN l ON l.invoice_id = ids.invoice_id LEFT JOIN e ON e.invoice_id = ids.invoice_id
+"""
