@@ -85,6 +85,20 @@ def test_word_scores_with_odd_rows(odd_documents, no_documents):
     assert scored(no_documents, no_documents) == {}
 
 
+def test_network_learns_from_documents_outside_the_first_ones(spark):
+    rng = random.Random(4)
+    chain = sentence(rng, 40).split()
+    follow = lambda step: " ".join(chain[i * step % 40] for i in range(50))
+    # Documents are picked by a hash of their id: those without an id never are.
+    rows = [(None, follow(3))] * 3000 + [(i, follow(1)) for i in range(3000)]
+    training = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    lexicon = lm.build_lexicon(lm.count_words(training))
+    first = lm.fit_predictor(training.where("doc_id is not null"), lexicon, first_docs=50)
+    both = lm.fit_predictor(training, lexicon, first_docs=50)
+    unseen = lm.with_context([lexicon.read(follow(3).encode())[1]])
+    assert both.log_chances(*unseen).sum() > first.log_chances(*unseen).sum() + 10
+
+
 def test_class_chances_sum_to_one():
     model = lm.ClassPredictor(np.arange(lm.CLASSES))
     context = np.repeat([[lm.START, 3, 5]], lm.CLASSES, axis=0)

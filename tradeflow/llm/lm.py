@@ -4,8 +4,8 @@ A token's probability is that of its class after the preceding tokens' classes,
 share of the class.  The classes are the commonest words, one each, and groups of words with
 the same ending.  The log-bilinear network predicts the class: it adds up the vectors of the
 preceding classes, each weighted by its distance, and compares the sum with every class's
-own vector.  It is trained in numpy with noise-contrastive estimation on a bounded sample;
-scoring normalises over all classes, with one matrix product for many tokens.
+own vector.  It is trained in numpy with noise-contrastive estimation on all documents, in
+the tasks that read them; scoring normalises over all classes, with one matrix product for many tokens.
 
 Word counts cover the whole corpus and stay distributed.  Only a bounded number of the most
 frequent words travels to the tasks that read the texts; the other words of a document meet
@@ -14,8 +14,9 @@ their counts in a join.
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 from zlib import crc32
@@ -35,6 +36,7 @@ ENDINGS = 128
 CLASSES = 1 + COMMON + ENDINGS  # the end, common words, endings
 START = CLASSES  # stands before a text's first token
 CONTEXT = 3
+WEIGHTS = ("given", "distance", "wanted", "bias")
 
 
 class ClassPredictor:
@@ -47,36 +49,29 @@ class ClassPredictor:
         self.distance = np.ones((CONTEXT, width)) / CONTEXT
         self.wanted = rng.standard_normal((CLASSES, width)) * 0.1
         self.bias = np.log(self.noise)
-
-    def train(self, contexts: np.ndarray, classes: np.ndarray, steps: int = 2000, batch: int = 1024, noise: int = 96,
-              rate: float = 0.02, seed: int = 0) -> None:
-        """Noise-contrastive estimation: tell each true class from classes drawn by frequency."""
-        rng = np.random.default_rng(seed)
-        names = ("given", "distance", "wanted", "bias")
-        mean, square = ({k: np.zeros_like(getattr(self, k)) for k in names} for _ in range(2))
-        expected = np.log(noise * self.noise)
+        for k in WEIGHTS:
+            setattr(self, k, getattr(self, k).astype(np.float32))
+
+    def slopes(self, context: np.ndarray, true: np.ndarray, false: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradient of the noise-contrastive loss: tell each true class from the ``false`` ones."""
+        expected = np.log(len(false) * self.noise).astype(self.bias.dtype)
+        vectors = self.given[context]
+        sums = np.einsum("ijk,jk->ik", vectors, self.distance)
+        on_true = _logistic((sums * self.wanted[true]).sum(axis=1) + self.bias[true] - expected[true]) - 1
+        on_false = _logistic(sums @ self.wanted[false].T + self.bias[false] - expected[false])
+        into = on_true[:, None] * self.wanted[true] + on_false @ self.wanted[false]
+        return {"given": sum(_sum_rows(context[:, j], into, CLASSES + 1) * d for j, d in enumerate(self.distance)),
+                "distance": np.einsum("ijk,ik->jk", vectors, into),
+                "wanted": _sum_rows(true, on_true[:, None] * sums, CLASSES) + _sum_rows(false, on_false.T @ sums, CLASSES),
+                "bias": np.bincount(true, on_true, CLASSES) + np.bincount(false, on_false.sum(axis=0), CLASSES)}
+
+    def train(self, contexts: np.ndarray, classes: np.ndarray, steps: int = 2000, batch: int = 1024) -> None:
+        """Train on batches drawn at random, in steps that shrink to nothing."""
+        rng = np.random.default_rng(0)
+        descent = Descent(self, noise=96)
         for step in range(1, steps + 1):
             picked = rng.integers(len(classes), size=batch)
-            context, true = contexts[picked], classes[picked]
-            false = rng.choice(CLASSES, noise, p=self.noise)
-            vectors = self.given[context]
-            sums = (vectors * self.distance).sum(axis=1)
-            on_true = _logistic((sums * self.wanted[true]).sum(axis=1) + self.bias[true] - expected[true]) - 1
-            on_false = _logistic(sums @ self.wanted[false].T + self.bias[false] - expected[false])
-            slopes = {k: np.zeros_like(getattr(self, k)) for k in names}
-            np.add.at(slopes["wanted"], true, on_true[:, None] * sums)
-            np.add.at(slopes["wanted"], false, on_false.T @ sums)
-            np.add.at(slopes["bias"], true, on_true)
-            np.add.at(slopes["bias"], false, on_false.sum(axis=0))
-            into = on_true[:, None] * self.wanted[true] + on_false @ self.wanted[false]
-            slopes["distance"] = (vectors * into[:, None]).sum(axis=0)
-            np.add.at(slopes["given"], context, into[:, None] * self.distance)
-            for k in names:
-                g = slopes[k] / batch
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                fall = np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8
-                getattr(self, k)[...] -= rate * (1 - step / (steps + 1)) * mean[k] / (1 - 0.9 ** step) / fall
+            descent.step(contexts[picked], classes[picked], 0.02 * (1 - step / (steps + 1)))
 
     def log_chances(self, contexts: np.ndarray, classes: np.ndarray, at_once: int = 2048) -> np.ndarray:
         """Natural log-probability of each class after its context, normalised over all classes."""
@@ -92,10 +87,36 @@ class ClassPredictor:
         return out
 
 
+class Descent:
+    """Steps of a predictor against its slopes, each weight's by the size of its own (Adam)."""
+
+    def __init__(self, model: ClassPredictor, noise: int = 24):
+        self.model, self.noise, self.steps = model, noise, 0
+        self.rng = np.random.default_rng(0)
+        self.mean, self.square = ({k: np.zeros_like(getattr(model, k)) for k in WEIGHTS} for _ in range(2))
+
+    def step(self, contexts: np.ndarray, classes: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        false = self.rng.choice(CLASSES, self.noise, p=self.model.noise)
+        for k, slope in self.model.slopes(contexts, classes, false).items():
+            g = slope / len(classes)
+            self.mean[k] += 0.1 * (g - self.mean[k])
+            self.square[k] += 0.01 * (g * g - self.square[k])
+            fall = np.sqrt(self.square[k] / (1 - 0.99 ** self.steps)) + 1e-8
+            getattr(self.model, k)[...] -= rate * self.mean[k] / (1 - 0.9 ** self.steps) / fall
+
+
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _sum_rows(at: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """A matrix of ``count`` rows to which each of ``rows`` is added at its place."""
+    marks = np.zeros((count, len(at)), rows.dtype)  # a product with marks is much faster than np.add.at
+    marks[at, np.arange(len(at))] = 1
+    return marks @ rows
+
+
 def with_context(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All tokens' preceding classes, nearest first, and their own."""
     start = np.full(CONTEXT, START)
@@ -175,20 +196,52 @@ def build_lexicon(counts: DataFrame, frequent_words: int = 200_000) -> Lexicon:
     return Lexicon({word: i for i, (_, word) in enumerate(top)}, np.array([-n for n, _ in top] + [0]), classes, tokens, words)
 
 
-def fit_predictor(docs: DataFrame, lexicon: Lexicon, sample_docs: int = 1500) -> ClassPredictor:
-    """Train the network on about ``sample_docs`` documents, picked by a hash of their id."""
+def fit_predictor(docs: DataFrame, lexicon: Lexicon, first_docs: int = 1500) -> ClassPredictor:
+    """Train the network on all of ``docs``.
+
+    About ``first_docs`` documents, picked by a hash of their id, give it a first shape, so
+    that all tasks start from the same one.  Each task then trains its own copy on every token
+    that it reads, and the copies are averaged, weighted by their tokens.
+    """
     model = ClassPredictor(lexicon.class_tokens)
-    share = sample_docs / max(1, lexicon.class_tokens[0])  # ends of texts: the number of documents
+    share = first_docs / max(1, lexicon.class_tokens[0])  # ends of texts: the number of documents
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
     def work(batch: pa.RecordBatch) -> Iterable[dict]:
         yield {"doc_id": batch.column(0),
                "classes": [lexicon.read(text)[1].astype(np.uint8).tobytes() for text in utf8(batch.column(1))]}
 
-    sample = map_batches(docs.where(draw < share), ["doc_id", "text"], work, "doc_id long, classes binary")
-    read = [np.frombuffer(bytes(row["classes"]), np.uint8).astype(np.int64) for row in sample.orderBy("doc_id", "classes").collect()]
+    first = map_batches(docs.where(draw < share), ["doc_id", "text"], work, "doc_id long, classes binary")
+    read = [np.frombuffer(bytes(row["classes"]), np.uint8).astype(np.int64) for row in first.orderBy("doc_id", "classes").collect()]
     if read:
         model.train(*with_context(read))
+    return _refined(model, docs, lexicon)
+
+
+def _refined(model: ClassPredictor, docs: DataFrame, lexicon: Lexicon, rate: float = 0.001, batch: int = 4096,
+             at_once: int = 1000) -> ClassPredictor:
+    """The average of copies of ``model`` that each saw all tokens of one partition of ``docs`` once."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = copy.deepcopy(model), 0
+        descent = Descent(own)
+        for rows in batches:
+            for i in range(0, rows.num_rows, at_once):
+                contexts, classes = with_context([lexicon.read(t)[1] for t in utf8(rows.column(0).slice(i, at_once))])
+                order = descent.rng.permutation(len(classes))
+                for part in np.array_split(order, -(-len(order) // batch)):
+                    descent.step(contexts[part], classes[part], rate)
+                seen += len(classes)
+        if seen:
+            # The number of tokens stands behind the weights.
+            values = np.append(np.concatenate([getattr(own, k).ravel() for k in WEIGHTS]).astype(np.float64), 1.0) * seen
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], ["place", "value"])
+
+    sums = docs.select("text").mapInArrow(train, "place int, value double").groupBy("place").agg(F.sum("value")).orderBy("place").collect()
+    if sums:
+        values = np.array([value for _, value in sums])
+        ends = np.cumsum([getattr(model, k).size for k in WEIGHTS])
+        for k, part in zip(WEIGHTS, np.split(values[:-1] / values[-1], ends[:-1])):
+            getattr(model, k)[...] = part.reshape(getattr(model, k).shape)
     return model
 
 
