@@ -13,9 +13,11 @@ next pass, so a source that holds most rows is shared among many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm.texts import WORD_PATTERN
@@ -97,14 +99,17 @@ def _land(p: list[float], size: list[float], rest: list[int]) -> None:
         p[k] = float(taken)
 
 
-def _flight(land: bool):
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["spread", "doc_id", "size"], kind="stable").reset_index(drop=True)
-        seed = abs(int(block["spread"].iloc[0])) if len(block) else 0
-        block["chance"] = balance(block["size"].to_numpy(), block["chance"].to_numpy(), np.random.default_rng(seed), land)
-        return block
+def _fly(block: pd.DataFrame) -> pd.DataFrame:
+    """Balance one block; ``land`` tells whether it holds all that its source has left open."""
+    block = block.sort_values(["spread", "key", "size"], kind="stable").reset_index(drop=True)
+    rng = np.random.default_rng(abs(int(block["spread"].iloc[0])))
+    block["chance"] = balance(block["size"].to_numpy(), block["chance"].to_numpy(), rng, bool(block["land"].iloc[0]))
+    return block
+
 
-    return run
+def _key(of: str = "") -> Column:
+    """The ``doc_id``, or a hash of the row's text and source where it has none."""
+    return F.coalesce(F.col(f"{of}doc_id").cast("long"), F.xxhash64(f"{of}text", f"{of}source"))
 
 
 def _joined(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -122,52 +127,56 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, total_share:
         most_repeats: float = 2.0, block_rows: int = 4096) -> DataFrame:
     """How often each document enters the mix.
 
-    Returns ``doc_id, source, size, source_size, target, times`` with one row per row of
-    ``docs``: ``size`` is the number of words (0 for null), ``times`` the number of copies.
+    Returns ``doc_id, source, size, source_size, target, times, key`` with one row per row of
+    ``docs``: ``size`` is the number of words (0 for null), ``times`` the number of copies, and
+    ``key`` the ``doc_id`` or, without one, a hash of the text and source.
     Choices depend on the rows alone, so a rerun takes the same documents.  A source without
     a word has target 0; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    sized = docs.select("doc_id", _key().alias("key"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
                         .alias("size")).checkpoint()
     targets = source_targets(sized, weights, total_share, most_repeats).checkpoint()
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rows = (_joined(sized, targets)
             .withColumn("whole", F.floor(rate + F.lit(_SETTLED)).cast("long"))
             .withColumn("chance", F.greatest(rate - F.col("whole"), F.lit(0.0)))
-            .withColumn("spread", F.xxhash64("doc_id", "size")))
-    done, open_rows = None, rows
-    while True:
+            .withColumn("spread", F.xxhash64("key", "size")))
+    done, open_rows = [], rows
+    crowded = True
+    while crowded:
         held = open_rows.groupBy("source").agg(F.count(F.lit(1)).alias("held")).checkpoint()
-        last = (held.agg(F.max("held")).first()[0] or 0) <= block_rows
+        crowded = (held.agg(F.max("held")).first()[0] or 0) > block_rows
         blocks = F.ceil(F.col("held") / F.lit(block_rows))
+        # A source lands as soon as one block holds all of its open rows, however many others have.
         flown = (_joined(open_rows, held)
-                 .withColumn("block", F.pmod(F.col("spread"), blocks)).drop("held")
-                 .groupBy("source", "block").applyInPandas(_flight(last), _with_block(rows)).drop("block").checkpoint())
-        if last:
-            done = flown if done is None else done.unionByName(flown)
-            break
-        settled = flown.where("chance in (0D, 1D)")
-        done = settled if done is None else done.unionByName(settled)
+                 .withColumn("block", F.pmod(F.col("spread"), blocks)).withColumn("land", blocks == 1).drop("held")
+                 .groupBy("source", "block").applyInPandas(_fly, _in_blocks(rows)).drop("block", "land").checkpoint())
+        done.append(flown.where("chance in (0D, 1D)") if crowded else flown)
         open_rows = flown.where("chance not in (0D, 1D)")
+    done = reduce(DataFrame.unionByName, done)
     return done.select("doc_id", "source", "size", "source_size", "target",
-                       (F.col("whole") + F.col("chance").cast("long")).alias("times"))
+                       (F.col("whole") + F.col("chance").cast("long")).alias("times"), "key")
 
 
-def _with_block(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) + ", block bigint"
+def _in_blocks(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) + ", block bigint, land boolean"
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it.
 
-    Rows that share a ``doc_id`` also share the largest of their counts; rows without one are
-    left out, since they cannot be named.
+    Rows that share a ``doc_id``, or have none and share text and source, also share the
+    largest of their counts.
     """
-    times = mix(docs, **options).where("times > 0").groupBy("doc_id").agg(F.max("times").cast("int").alias("times"))
-    copies = times.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
-    return docs.join(copies.select("doc_id"), "doc_id").select(*docs.columns)
+    name = [F.col("doc_id").isNull().alias("unnamed"), F.col("key").alias("row_key")]
+    times = mix(docs, **options).where("times > 0").groupBy(*name).agg(F.max("times").cast("int").alias("times"))
+    copies = times.select("unnamed", "row_key", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")).alias("copies")
+    taken = docs.alias("docs")
+    same = ((F.col("docs.doc_id").isNull() == F.col("copies.unnamed"))
+            & (_key("docs.") == F.col("copies.row_key")))
+    return taken.join(copies, same).select("docs.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
