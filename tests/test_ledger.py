@@ -5,6 +5,7 @@ All rows are made up for the tests.
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal as M
 
 import pytest
@@ -82,6 +83,23 @@ def test_items_bought_together(spark, tmp_path):
         (10, 11, 2, 3, 2, pytest.approx(4 / 3)), (10, 12, 1, 3, 1, pytest.approx(4 / 3)), (11, 12, 1, 2, 1, 2.0)]
 
 
+def test_items_of_lines_without_order_or_item(spark, tmp_path):
+    lines = [(1, 10), (1, 11), (2, 10), (2, None), (3, None), (None, 10), (None, 11), (None, 11), (None, 12)]
+    root = _tables(spark, str(tmp_path), order_lines=(lines, "order_id long, stock_item_id long"))
+    assert rows_of(assortment.items_bought_together(spark, root)) == [(10, 11, 1, 3, 2, 0.5)]
+    root = _tables(spark, str(tmp_path / "none"), order_lines=([], "order_id long, stock_item_id long"))
+    assert rows_of(assortment.items_bought_together(spark, root)) == []
+
+
+def test_order_lines_are_shuffled_once_for_their_pairs(spark, tmp_path):
+    lines = [(order, item) for order in range(20) for item in range(order % 4 + 1)]
+    df = assortment.items_bought_together(spark, _tables(spark, str(tmp_path), order_lines=(lines, "order_id long, stock_item_id long")))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    assert plan.count("partial_collect_set") == 1 and "ReusedExchange" in plan
+    assert not re.search(r"hashpartitioning\(order_id#\d+L, stock_item_id", plan)
+
+
 def test_pairs_of_a_group_in_many_blocks(spark):
     held = spark.createDataFrame([(1, i) for i in range(60)] + [(2, i) for i in range(55, 62)], "g long, i long")
     found = {(r.item_a, r.item_b): r.together for r in assortment.count_pairs(held, "g", "i", block=7).collect()}

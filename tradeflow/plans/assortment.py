items_bought_together: gather each order's items in one shuffle

Symptom: the query wrote about six times its input in shuffle files: 141 MB written and 157 MB read for 24 MB of order lines.
Evidence: the lines were made distinct in three separate shuffles, then shuffled again to find each order's size, to join that size and to join the order with itself.
Fix: one shuffle gathers the set of items of each order; pairs and the orders of each item are both made from it. Only orders of more than 200 items are still dealt into blocks and joined, now over a set number of tasks.
Effect: at 1 GB of input CPU 391 -> 235 s, shuffle 1.11 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.08 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 169 MB; at 6 GB of input CPU 1345 -> 588 s, shuffle 6.62 -> 2.22 GB, spill 0.35 -> 0.41 GB, read 1.15 -> 0.48 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1107 -> 705 MB; with hot keys, at 1 GB of input CPU 677 -> 410 s, shuffle 1.76 -> 1.28 GB, spill 0.87 -> 0.00 GB, read 0.20 -> 0.09 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 973 -> 639 MB.

@@ -15,31 +15,48 @@ PRICE_MEAN = "decimal(22,6)"
 
 # --------------------------------------------------------------------------- items bought together
 
+def distinct_items(lines: DataFrame, group: str, item: str) -> DataFrame:
+    """``group, items``: the different items of each group; rows without a group are left out.
+
+    Each task drops its own repeats first, so a group that has many rows reaches the shuffle as one row a task.
+    """
+    return lines.where(F.col(group).isNotNull()).groupBy(group).agg(F.collect_set(item).alias("items"))
+
+
 def count_pairs(held: DataFrame, group: str, item: str, block: int = 200) -> DataFrame:
     """``item_a, item_b, together``: in how many groups each pair of different items lies.
 
-    ``held`` has each (group, item) once.  The items of a group with more than about ``block`` of them
-    are dealt into blocks, and each pair of blocks is joined on its own; so the pairs of one huge group
-    are made in many tasks, and each pair once.
+    ``held`` says which group holds which item; repeats make no difference.  A group of up to ``block``
+    items makes its pairs where its items were gathered.  The items of a larger one are dealt
+    into blocks, and each pair of blocks is joined on its own; so the pairs of one huge group are made in
+    many tasks, and each pair once.
     """
-    sizes = held.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    large = sizes.where("blocks > 1")
-    dealt = (held.join(large, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-             .select(group, F.col(item).alias("item"), F.pmod(F.xxhash64(item), "blocks").cast("int").alias("own"), "blocks")
+    sets = distinct_items(held, group, item)
+    pairs = (sets.where(F.size("items") <= block).select("items", F.explode("items").alias("item_a"))
+             .select("item_a", F.explode("items").alias("item_b")).where("item_a < item_b"))
+    dealt = (sets.where(F.size("items") > block)
+             .select(group, F.ceil(F.size("items") / block).cast("int").alias("blocks"), F.explode("items").alias("item"))
+             .select(group, "item", F.pmod(F.xxhash64("item"), "blocks").cast("int").alias("own"), "blocks")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(F.col(group).alias("held_by"), F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "item"))
+    # A set number of tasks: few rows make many pairs here, so their size doesn't tell how much work they are.
+    dealt = dealt.repartition(int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")), "held_by", "x", "y")
     a, b = dealt.alias("a"), dealt.alias("b")
     met = a.join(b, ["held_by", "x", "y"]).where("a.item < b.item and (x = y or a.own != b.own)")
-    return met.groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).agg(F.count(F.lit(1)).alias("together"))
+    return (pairs.unionAll(met.select("a.item", "b.item")).groupBy("item_a", "item_b")
+            .agg(F.count(F.lit(1)).alias("together")))
 
 
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stock items that an order held together, and how much more often than by chance."""
-    held = Tables(spark, data_dir).order_lines.select("order_id", "stock_item_id").distinct()
-    orders = held.agg(F.count_distinct("order_id")).scalar()
-    per_item = held.groupBy("stock_item_id").agg(F.count(F.lit(1)).alias("orders"))
+    lines = Tables(spark, data_dir).order_lines.select("order_id", "stock_item_id")
+    orders = lines.agg(F.count_distinct("order_id")).scalar()
+    # Gathered as in count_pairs, so that both read one shuffle. Lines without an order count as one more order of their items.
+    held = distinct_items(lines, "order_id", "stock_item_id").select(F.explode("items").alias("stock_item_id"))
+    loose = lines.where("order_id is null").select("stock_item_id").distinct()
+    per_item = held.unionAll(loose).groupBy("stock_item_id").agg(F.count(F.lit(1)).alias("orders"))
     counts = {side: per_item.select(F.col("stock_item_id").alias(f"item_{side}"), F.col("orders").alias(f"orders_{side}")) for side in "ab"}
-    pairs = count_pairs(held, "order_id", "stock_item_id").join(counts["a"], "item_a").join(counts["b"], "item_b")
+    pairs = count_pairs(lines, "order_id", "stock_item_id").join(counts["a"], "item_a").join(counts["b"], "item_b")
     lift = F.col("together") * orders.cast("double") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("item_a", "item_b", F.col("together").alias("orders_together"), "orders_a", "orders_b", lift.alias("lift"))
 
