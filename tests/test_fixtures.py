@@ -98,6 +98,23 @@ def test_dearest_lines_and_pairs(spark, tmp_path):
     assert items == [(1, 50, D(2016, 3, 1)), (2, 51, D(2016, 3, 1))]
 
 
+def test_dearest_pairs_with_copies_and_unknown_values(spark, tmp_path):
+    root = _tables(
+        spark, str(tmp_path),
+        invoices=([(1, 7, None, 2, 3, D(2016, 1, 10)), (2, 7, None, 2, 3, D(2016, 3, 1)), (3, 8, None, 2, 3, D(2016, 4, 1)),
+                   (4, 9, None, 2, 3, D(2016, 4, 1))], INVOICES),
+        invoice_lines=([(1, 1, 50, 1, M(90))] * 50 + [(2, 1, 50, 3, M(90)), (3, 1, 51, 1, M(80)), (4, 2, 51, 1, M(80)), (5, 2, 51, 1, M(80)),
+                       (6, 3, 52, 1, None), (6, 3, 52, 1, None), (7, 3, 53, 1, M(1)), (8, 3, 51, 1, None), (9, 4, 50, 1, M(5)),
+                       (10, None, 50, 1, M(99)), (11, 77, 50, 1, M(99))], LINES),
+        customers=([(7, "Buyer"), (8, "Unknown prices")], CUSTOMERS))
+    df = sales.customer_top_items(spark, root)
+    assert sorted((r.customer_id, r.item_rank, r.stock_item_id, r.unit_price, r.last_invoice_date) for r in df.collect()) == [
+        (7, 1, 50, M(90), D(2016, 1, 10)), (7, 2, 51, M(80), D(2016, 3, 1)),
+        (8, 1, 53, M(1), D(2016, 4, 1)), (8, 2, 51, None, D(2016, 4, 1))]
+    # Copies of a line have the same pair, so the lines themselves are never shuffled by their id.
+    assert "invoice_line_id" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_customers_without_orders(spark, tmp_path):
     root = _tables(
         spark, str(tmp_path),

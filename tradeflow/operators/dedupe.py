customer_top_items: take distinct price and item pairs without deduplicating lines first

Symptom: the query wrote 92 MB of shuffle files for 47 MB of invoices and invoice lines, most of it while removing repeats.
Evidence: every line was shuffled by its id to drop copies (27 MB), and then shuffled again to make each invoice's price and item pairs distinct (20 MB), which drops the same copies.
Fix: distinct_children can return each parent's distinct values instead of its distinct lines, and the query asks for those. Each task still drops its own repeats before the shuffle.
Effect: at 1 GB of input CPU 321 -> 307 s, shuffle 1.01 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 252 MB; at 6 GB of input CPU 1040 -> 830 s, shuffle 6.17 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.69 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 705 -> 805 MB; with hot keys, at 1 GB of input CPU 326 -> 242 s, shuffle 0.89 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -20,19 +20,22 @@ def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
 
 
 def distinct_children(lines: DataFrame, parent: str, line_id: str, columns: list[str] | None = None,
-                      parents: DataFrame | None = None, few_parents: bool = False) -> DataFrame:
+                      parents: DataFrame | None = None, few_parents: bool = False, values: bool = False) -> DataFrame:
     """Child rows once each, optionally only those of ``parents``.
 
+    With ``values`` each parent's different values of ``columns`` come once each, without the line id.
+    Copies of a line agree in them, so this takes no deduplication of the lines first.
+
     With ``few_parents`` the children are filtered by a semi join before deduplication,
     so a small key set (which adaptive execution broadcasts) also shrinks the shuffle;
     otherwise the restriction is applied to the deduplicated rows.
     """
     if columns is not None:
-        wanted = list(dict.fromkeys([parent, line_id, *columns]))
+        wanted = list(dict.fromkeys([parent, *columns] if values else [parent, line_id, *columns]))
         lines = lines.select(*wanted)
     if parents is not None and few_parents:
         lines = lines.join(parents.select(parent), parent, "left_semi")
-    once = lines.dropDuplicates([parent, line_id])
+    once = lines.distinct() if values else lines.dropDuplicates([parent, line_id])
     if parents is not None and not few_parents:
         once = once.join(parents.select(parent), parent, "left_semi")
     return once

@@ -29,9 +29,9 @@ from tradeflow.sources.tables import Tables
 LINE_COLUMNS = ["stock_item_id", "quantity", "unit_price"]
 
 
-def distinct_invoice_lines(t: Tables, columns=LINE_COLUMNS, invoices: DataFrame | None = None) -> DataFrame:
-    """Invoice lines once each, optionally only those of ``invoices``."""
-    return distinct_children(t.invoice_lines, "invoice_id", "invoice_line_id", list(columns), parents=invoices)
+def distinct_invoice_lines(t: Tables, columns=LINE_COLUMNS, invoices: DataFrame | None = None, values: bool = False) -> DataFrame:
+    """Invoice lines once each, or with ``values`` each invoice's different ``columns``; optionally only those of ``invoices``."""
+    return distinct_children(t.invoice_lines, "invoice_id", "invoice_line_id", list(columns), parents=invoices, values=values)
 
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
@@ -416,8 +416,7 @@ def customer_top_items(spark: SparkSession, data_dir: str, top: int = 2) -> Data
     """
     t = Tables(spark, data_dir)
     order = [F.col("unit_price").desc_nulls_last(), F.col("stock_item_id")]
-    invoice_pairs = distinct_invoice_lines(t, ["stock_item_id", "unit_price"]).select(
-        "invoice_id", "unit_price", "stock_item_id").distinct()
+    invoice_pairs = distinct_invoice_lines(t, ["unit_price", "stock_item_id"], values=True)
     pairs = (_with_customer(t, _top_per_invoice(invoice_pairs, order, top, F.dense_rank))
              .groupBy("customer_id", "unit_price", "stock_item_id")
              .agg(F.max("invoice_date").alias("last_invoice_date")))
